@@ -26,6 +26,8 @@ from pyspark.sql import types as T
 # Largest table, in estimated bytes, that is shipped to every task.
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 MAX_RANGES_PER_GROUP = 1024
+# Groups with at most this many values get their quantiles from one exact aggregate.
+EXACT_IN_ONE_TASK = 1_000_000
 
 
 def average_rank_percentile(
@@ -110,16 +112,24 @@ def exact_quantiles(
     probs: Sequence[float],
     value: str = "value",
     accuracy: int = 100_000,
+    exact_limit: int = EXACT_IN_ONE_TASK,
 ) -> DataFrame:
     """Linearly interpolated quantiles of ``value`` per ``group`` (NULLs skipped).
 
     Returns one row per group with columns ``q0``, ``q1``, ... for ``probs``.
     Only scalars (counts and interval bounds per group and probability) reach
     the driver; the number of groups must be small (here, one per metric).
+    Groups of at most ``exact_limit`` values use one exact aggregate instead.
     """
     spark: SparkSession = long.sparkSession
     v = F.col(value)
     data = long.select(group, v.alias("_v")).where(F.col("_v").isNotNull())
+    sizes = data.groupBy(group).agg(F.count(F.lit(1)).alias("n")).collect()
+    if max((row["n"] for row in sizes), default=0) <= exact_limit:
+        # Few enough values per group for Spark's exact percentile, which keeps
+        # each group's distinct values in one task.
+        exact = data.groupBy(group).agg(F.percentile("_v", list(probs)).alias("_q"))
+        return exact.select(group, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
     eps = 2.0 / accuracy
     edges = sorted({max(0.0, min(1.0, p + d)) for p in probs for d in (-eps, eps)})
     sketch = (

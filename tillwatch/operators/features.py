@@ -129,6 +129,23 @@ _LINE_INPUTS = [
 ]
 
 
+_NUMERIC_LINE_COLUMNS = [
+    "employee_id",
+    "transaction_timestamp",
+    "discount_amount",
+    "final_price",
+    "refund_flag",
+    "void_flag",
+    "override_flag",
+    "is_late_night",
+    "is_cash",
+    "discount_pct",
+    "high_discount_cash",
+    "refund_no_receipt",
+    "high_risk_refund",
+]
+
+
 def employee_monthly_totals(lines: DataFrame, settings: RiskSettings = DEFAULT) -> DataFrame:
     """Twelve additive measures per employee and calendar month.
 
@@ -137,7 +154,10 @@ def employee_monthly_totals(lines: DataFrame, settings: RiskSettings = DEFAULT)
     dated = lines.select(*_LINE_INPUTS).where(
         F.col("employee_id").isNotNull() & F.col("transaction_timestamp").isNotNull()
     )
-    flagged = with_line_flags(distinct_lines(dated), settings)
+    # Flags first, so the de-duplication carries only fixed-width columns and runs as a
+    # hash aggregate; the month text is derived after it.
+    numeric = with_line_flags(dated, settings).select(*LINE_KEY, *_NUMERIC_LINE_COLUMNS)
+    flagged = distinct_lines(numeric).withColumn("year_month", month_of())
     return flagged.groupBy("employee_id", "year_month").agg(*_measure_aggregates())
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators import clustering, evaluation, features, patterns, peers, scoring
-from tillwatch.plans.workspace import materialize, output_path
+from tillwatch.plans.workspace import materialize, output_path, reuse
 from tillwatch.settings import DEFAULT, MONTHLY_MEASURES, RiskSettings
 from tillwatch.sources import diagnostics, sinks
 from tillwatch.sources.readers import load_inputs, read_input, read_optional_input, table_path
@@ -64,7 +64,7 @@ def employee_monthly_features(
 
 
 def _features(spark: SparkSession, data_dir: str, settings: RiskSettings) -> DataFrame:
-    return materialize(build_employee_features(spark, data_dir, settings))
+    return reuse(build_employee_features(spark, data_dir, settings))
 
 
 def terminal_monthly_features(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
@@ -117,7 +117,7 @@ def approx_iqr_fences(spark: SparkSession, data_dir: str, settings: RiskSettings
 
 def _processed(spark: SparkSession, data_dir: str, settings: RiskSettings) -> tuple[DataFrame, DataFrame]:
     feats = _features(spark, data_dir, settings)
-    return feats, materialize(peers.processed_features(feats, None, settings))
+    return feats, reuse(peers.processed_features(feats, None, settings))
 
 
 def processed_employee_features(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
@@ -281,7 +281,7 @@ def employee_months_with_labels(spark: SparkSession, data_dir: str, settings: Ri
 
 def _labelled_scores(spark: SparkSession, data_dir: str, settings: RiskSettings) -> DataFrame:
     risk = _fallback_risk(spark, data_dir, settings)
-    return materialize(evaluation.with_labels(risk, _labels(spark, data_dir)))
+    return reuse(evaluation.with_labels(risk, _labels(spark, data_dir)))
 
 
 def threshold_metrics(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
@@ -313,7 +313,7 @@ def alert_threshold_recalibration(spark: SparkSession, data_dir: str, settings:
     risk = _fallback_risk(spark, data_dir, settings)
     if labels is None:
         return risk.select(*KEYS, "risk_score", "risk_flag")
-    scored = materialize(evaluation.with_labels(risk, labels))
+    scored = reuse(evaluation.with_labels(risk, labels))
     best = evaluation.best_threshold(evaluation.tradeoff_curve(scored), settings)
     return evaluation.recalibrated_flags(scored, best).select(*KEYS, "risk_score", "risk_flag")
 
@@ -328,3 +328,14 @@ def input_checks(spark: SparkSession, data_dir: str, settings: RiskSettings = DE
 def input_file_diagnostics(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
     names = ["store_master", "employee_master", "pos_transactions", "anomaly_employees"]
     return diagnostics.table_profiles(spark, {n: table_path(data_dir, n) for n in names})
+
+
+# ---- whole run ------------------------------------------------------------------------------
+
+
+def risk_scoring_run(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
+    """Run the whole scoring job, writing its three outputs; returns the written employee risk."""
+    from tillwatch.plans.scoring_run import run_scoring
+    from tillwatch.plans.workspace import fresh_path
+
+    return run_scoring(spark, data_dir, fresh_path(spark, "scoring_run"), settings).employee_risk

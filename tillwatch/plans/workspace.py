@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -56,3 +57,12 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Keep ``df`` in executor memory (spilling to disk) for several reads within one job.
+
+    Blocks lost with an executor are recomputed from the plan, so results stay
+    whole; use ``materialize`` where that plan is long or read in a loop.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
