@@ -38,11 +38,11 @@ def _cast_by_name(df: DataFrame, schema: T.StructType, from_text: bool) -> DataF
             trimmed = F.trim(c)
             c = F.when(trimmed.isin(*MISSING_TOKENS), F.lit(None)).otherwise(c)
             if isinstance(field.dataType, (T.IntegerType, T.LongType)):
-                c = F.try_cast(F.try_cast(c, "double"), field.dataType.simpleString())
+                c = c.try_cast("double").try_cast(field.dataType)
             elif isinstance(field.dataType, T.TimestampNTZType):
                 c = F.to_timestamp_ntz(c)
             else:
-                c = F.try_cast(c, field.dataType.simpleString())
+                c = c.try_cast(field.dataType)
         elif df.schema[src].dataType != field.dataType:
             c = c.cast(field.dataType)
         if isinstance(field.dataType, T.DoubleType):
