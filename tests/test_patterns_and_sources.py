@@ -3,6 +3,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import employees_df, line, lines_df
 from tillwatch.operators import patterns
@@ -50,7 +51,7 @@ def test_csv_reads_by_name_with_missing_tokens(spark):
 
 def test_written_tables_round_trip(spark):
     folder = tempfile.mkdtemp(prefix="sink-")
-    df = employees_df(spark, [(1, 2), (3, None)])
+    df = employees_df(spark, [(1, 2), (3, None)]).withColumn("job_role", F.lit(" Cashier "))
     for fmt in ("parquet", "csv"):
         path = os.path.join(folder, fmt)
         sinks.write_table(df, path, fmt)

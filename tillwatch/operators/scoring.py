@@ -178,9 +178,12 @@ def terminal_risk(
     keys = ["pos_terminal_id", "store_id", "year_month"]
     df = terminal_features
     if high_risk_ratio is not None:
-        df = df.join(
-            high_risk_ratio.select(*keys, "high_risk_employee_ratio"), keys, "left"
+        share = high_risk_ratio.select(
+            *[F.col(k).alias(f"_r_{k}") for k in keys], "high_risk_employee_ratio"
         )
+        # The line's store may be NULL, and NULL stores form their own group here.
+        on = [df[k].eqNullSafe(share[f"_r_{k}"]) for k in keys]
+        df = df.join(share, on, "left").drop(*[f"_r_{k}" for k in keys])
 
     def col(c: str):
         return F.coalesce(F.col(c), F.lit(0.0)) if c in df.columns else F.lit(0.0)

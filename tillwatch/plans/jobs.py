@@ -339,3 +339,44 @@ def risk_scoring_run(spark: SparkSession, data_dir: str, settings: RiskSettings
     from tillwatch.plans.workspace import fresh_path
 
     return run_scoring(spark, data_dir, fresh_path(spark, "scoring_run"), settings).employee_risk
+
+
+# ---- sources, sinks and lookups -------------------------------------------------------------
+
+
+def transactions_source(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
+    """The sale lines with declared types (timestamps as wall-clock time, NaN as NULL)."""
+    return read_input(spark, data_dir, "pos_transactions")
+
+
+def optional_labels_source(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
+    """Investigation cases; an absent or unreadable table gives an empty one."""
+    from tillwatch.sources.schemas import ANOMALY_EMPLOYEES
+
+    labels = _labels(spark, data_dir)
+    return labels if labels is not None else spark.createDataFrame([], ANOMALY_EMPLOYEES)
+
+
+def employee_risk_csv(
+    spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT, out_path: str | None = None
+) -> DataFrame:
+    """Employee risk written as CSV with a header (replacing any earlier file), read back typed."""
+    risk = _fallback_risk(spark, data_dir, settings)
+    path = out_path or output_path(spark, "employee_risk_csv")
+    sinks.write_table(risk, path, "csv")
+    return sinks.read_back(spark, path, risk, "csv")
+
+
+def processed_features_with_store_lookup(
+    spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT
+) -> DataFrame:
+    """Peer comparison of a feature table that carries no store: the home store is looked up first."""
+    inp = load_inputs(spark, data_dir)
+    monthly = features.rolling_sums(features.monthly_rates(features.employee_monthly_totals(inp.transactions, settings)), settings)
+    return peers.processed_features(reuse(monthly), inp.employees, settings)
+
+
+def latest_patterns_with_store(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
+    """Each employee's latest pattern counts with the home store from the employee master."""
+    latest = latest_pattern_counts(spark, data_dir, settings)
+    return patterns.with_home_store_of_employee(latest, read_input(spark, data_dir, "employee_master"))

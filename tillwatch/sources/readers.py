@@ -65,7 +65,9 @@ def read_table(
     """
     fmt = fmt or ("csv" if path.rstrip("/").endswith(".csv") else "parquet")
     if fmt == "csv":
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        raw = spark.read.options(
+            header=True, inferSchema=False, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        ).csv(path)
         return _cast_by_name(raw, schema, from_text=True)
     return _cast_by_name(spark.read.parquet(path), schema, from_text=False)
 

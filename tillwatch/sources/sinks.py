@@ -11,7 +11,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        # Keep spaces around text: ' Cash' and 'Cash' are different tenders.
+        writer.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
     else:
         writer.format(fmt).save(path)
 
@@ -19,7 +20,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
 def read_back(spark: SparkSession, path: str, like: DataFrame, fmt: str = "parquet") -> DataFrame:
     """Read a written table with the schema it was written with."""
     if fmt == "csv":
-        return spark.read.schema(like.schema).option("header", True).csv(path)
+        return spark.read.schema(like.schema).options(
+            header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        ).csv(path)
     return spark.read.format(fmt).load(path).select(*like.columns)
 
 
