@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import flag, floor_at
-from tillwatch.settings import COUNT_MEASURES, DEFAULT, MONTHLY_MEASURES, RiskSettings
+from tillwatch.settings import DEFAULT, MONTHLY_MEASURES, RiskSettings
 
 LINE_KEY = ["transaction_id", "line_number"]
 
@@ -41,10 +41,6 @@ RATE_COLUMNS = [
     "transaction_frequency",
 ]
 
-EMPLOYEE_ATTRIBUTES = ["store_id", "employee_name", "job_role", "employment_type", "hire_date", "termination_date"]
-STORE_ATTRIBUTES = ["store_name", "region", "city", "store_format", "square_meters", "opened_date"]
-
-
 def month_of(ts_col: str = "transaction_timestamp"):
     """Calendar month as 'yyyy-MM'; NULL for a NULL timestamp."""
     return F.date_format(F.col(ts_col), "yyyy-MM")
@@ -254,4 +250,5 @@ def terminal_monthly_features(lines: DataFrame) -> DataFrame:
     )
 
 
-MONTHLY_TOTAL_COLUMNS = ["employee_id", "year_month", *COUNT_MEASURES, "sum_discount_pct", "total_final_price", "total_discount"]
+# Keys and measures of the monthly totals table, in output order.
+MONTHLY_TOTAL_COLUMNS = ["employee_id", "year_month", *MONTHLY_MEASURES]

@@ -103,7 +103,7 @@ def employee_risk(
         F.coalesce(F.col("high_discount_cash_count"), F.lit(0)).cast("bigint").alias("high_discount_cash_count"),
         F.coalesce(F.col("refund_no_receipt_count"), F.lit(0)).cast("bigint").alias("refund_no_receipt_count"),
     )
-    return scored
+    return scored.select(*EMPLOYEE_RISK_COLUMNS)
 
 
 def latest_employee_risk(risk: DataFrame) -> DataFrame:

@@ -19,7 +19,6 @@ from tillwatch.sources import diagnostics, sinks
 from tillwatch.sources.readers import load_inputs, read_input, read_optional_input, table_path
 
 KEYS = ["employee_id", "year_month"]
-HIGH_BAND_THRESHOLD = 85.0
 
 
 # ---- features -------------------------------------------------------------------------------
@@ -298,12 +297,12 @@ def best_alert_threshold(spark: SparkSession, data_dir: str, settings: RiskSetti
 
 
 def detection_error_analysis(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
-    errors = evaluation.error_analysis(_labelled_scores(spark, data_dir, settings), HIGH_BAND_THRESHOLD)
+    errors = evaluation.error_analysis(_labelled_scores(spark, data_dir, settings), settings.high_cut)
     return errors.select(*KEYS, "error_type")
 
 
 def missed_fraud_by_type(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
-    errors = evaluation.error_analysis(_labelled_scores(spark, data_dir, settings), HIGH_BAND_THRESHOLD)
+    errors = evaluation.error_analysis(_labelled_scores(spark, data_dir, settings), settings.high_cut)
     return evaluation.missed_by_fraud_type(errors)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators import features
-from tillwatch.settings import DEFAULT, MONTHLY_MEASURES, RiskSettings
+from tillwatch.settings import DEFAULT, RiskSettings
 from tillwatch.sources import sinks
 
 KEYS = ["employee_id", "year_month"]
@@ -83,16 +83,16 @@ def merge_late_lines(
     dated_new = new_lines.where(F.col("employee_id").isNotNull() & F.col("transaction_timestamp").isNotNull())
     touched = dated_new.select("employee_id", features.month_of().alias("year_month")).distinct()
     touched_emps = touched.select("employee_id").distinct()
-    month_lines = known_lines.withColumn("year_month", features.month_of()).join(touched, KEYS, "left_semi")
+    # The known lines of the touched employee-months, and all new lines; copies count once.
+    known_touched = (
+        known_lines.withColumn("year_month", features.month_of()).join(touched, KEYS, "left_semi").drop("year_month")
+    )
     new_totals = features.employee_monthly_totals(
-        month_lines.drop("year_month").unionByName(new_lines.select(*month_lines.drop("year_month").columns)).join(
-            touched_emps, "employee_id", "left_semi"
-        ),
-        settings,
+        known_touched.unionByName(new_lines.select(*known_touched.columns)), settings
     )
     # Restrict the recomputed totals to the touched months: untouched months keep their stored totals.
     new_totals = new_totals.join(touched, KEYS, "left_semi")
-    total_cols = ["employee_id", "year_month", *MONTHLY_MEASURES]
+    total_cols = features.MONTHLY_TOTAL_COLUMNS
     old_totals = (
         current.join(touched_emps, "employee_id", "left_semi")
         .select(*total_cols)
