@@ -1,19 +1,16 @@
 """Merge late-arriving sale lines into an existing employee feature table.
 
-The table is stored in numbered versions under one folder; a merge reads the
-current version and writes the next, so readers always see a whole table.
-Only employees with new lines are recomputed: their touched months are
-re-aggregated from their lines (old and new together, so a copy that arrives
-late still counts once), their other months keep their stored totals, and
-rates and rolling sums are restated over each touched employee's months.
-Every other row is carried over unchanged. Merging the same lines again gives
-the same table.
+The table is stored partitioned by a hash bucket of the employee, so a merge
+reads and rewrites only the buckets of employees that have new lines. For
+those employees the touched months are re-aggregated from their lines (known
+and new together, so a copy that arrives late still counts once), their other
+months keep their stored totals, and rates and rolling sums are restated over
+all of their months. Rows are replaced by (employee_id, year_month); merging
+the same lines again gives the same table.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,64 +19,50 @@ from tillwatch.settings import DEFAULT, RiskSettings
 from tillwatch.sources import sinks
 
 KEYS = ["employee_id", "year_month"]
+BUCKET = "employee_bucket"
+# Hash buckets of the stored table; a merge rewrites only the buckets it touches.
+EMPLOYEE_BUCKETS = 256
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return []
-    out = []
-    for status in fs.listStatus(jvm_path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
+def _with_bucket(df: DataFrame) -> DataFrame:
+    return df.withColumn(BUCKET, F.pmod(F.xxhash64("employee_id"), F.lit(EMPLOYEE_BUCKETS)))
 
-def current_table(spark: SparkSession, root: str) -> DataFrame:
-    """The latest complete version of the feature table under ``root``."""
-    versions = _versions(spark, root)
-    if not versions:
-        raise FileNotFoundError(f"no feature table under {root}")
-    return spark.read.parquet(os.path.join(root, f"v={versions[-1]:06d}"))
 
-
-def _write_version(spark: SparkSession, root: str, table: DataFrame) -> DataFrame:
-    versions = _versions(spark, root)
-    nxt = versions[-1] + 1 if versions else 0
-    path = os.path.join(root, f"v={nxt:06d}")
-    sinks.write_table(table, path)
-    return spark.read.parquet(path).select(*table.columns)
+def read_feature_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored feature table without its bucket column."""
+    return spark.read.parquet(table_path).drop(BUCKET)
 
 
 def write_initial_features(
     spark: SparkSession,
-    root: str,
+    table_path: str,
     lines: DataFrame,
     employees: DataFrame,
     stores: DataFrame,
     settings: RiskSettings = DEFAULT,
 ) -> DataFrame:
-    """Build the feature table from ``lines`` and write it as the first version."""
-    return _write_version(spark, root, features.employee_monthly_features(lines, employees, stores, settings))
+    """Build the feature table from ``lines`` and write it, replacing any earlier table."""
+    table = features.employee_monthly_features(lines, employees, stores, settings)
+    sinks.write_table(_with_bucket(table), table_path, partition_by=[BUCKET])
+    return read_feature_table(spark, table_path).select(*table.columns)
 
 
 def merge_late_lines(
     spark: SparkSession,
-    root: str,
+    table_path: str,
     known_lines: DataFrame,
     new_lines: DataFrame,
     employees: DataFrame,
     stores: DataFrame,
     settings: RiskSettings = DEFAULT,
 ) -> DataFrame:
-    """Merge ``new_lines`` into the current feature table and write the next version.
+    """Merge ``new_lines`` into the stored feature table in place; returns the table.
 
-    ``known_lines`` are the lines the current table was built from; only
-    those of the touched employee-months are read.
+    ``known_lines`` are the lines the table was built from; only those of the
+    touched employee-months are read.
     """
-    current = current_table(spark, root)
+    current = read_feature_table(spark, table_path)
+    columns = current.columns
     dated_new = new_lines.where(F.col("employee_id").isNotNull() & F.col("transaction_timestamp").isNotNull())
     touched = dated_new.select("employee_id", features.month_of().alias("year_month")).distinct()
     touched_emps = touched.select("employee_id").distinct()
@@ -89,18 +72,14 @@ def merge_late_lines(
     )
     new_totals = features.employee_monthly_totals(
         known_touched.unionByName(new_lines.select(*known_touched.columns)), settings
-    )
-    # Restrict the recomputed totals to the touched months: untouched months keep their stored totals.
-    new_totals = new_totals.join(touched, KEYS, "left_semi")
+    ).join(touched, KEYS, "left_semi")
     total_cols = features.MONTHLY_TOTAL_COLUMNS
     old_totals = (
-        current.join(touched_emps, "employee_id", "left_semi")
-        .select(*total_cols)
-        .join(touched, KEYS, "left_anti")
+        current.join(touched_emps, "employee_id", "left_semi").select(*total_cols).join(touched, KEYS, "left_anti")
     )
     restated = features.rolling_sums(
         features.monthly_rates(old_totals.unionByName(new_totals.select(*total_cols))), settings
     )
-    restated = features.enrich_with_masters(restated, employees, stores)
-    untouched = current.join(touched_emps, "employee_id", "left_anti")
-    return _write_version(spark, root, untouched.unionByName(restated.select(*current.columns)))
+    restated = features.enrich_with_masters(restated, employees, stores).select(*columns)
+    sinks.upsert(_with_bucket(restated), table_path, KEYS, BUCKET)
+    return read_feature_table(spark, table_path).select(*columns)

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillwatch.plans.workspace import materialize
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
@@ -29,3 +34,37 @@ def read_back(spark: SparkSession, path: str, like: DataFrame, fmt: str = "parqu
 def write_json_report(df: DataFrame, path: str) -> None:
     """One JSON object per line (per store for the pattern report), overwriting."""
     df.write.mode("overwrite").json(path)
+
+
+def _table_exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:
+        return False
+
+
+def upsert(batch: DataFrame, table_path: str, keys: Sequence[str], partition_col: str) -> None:
+    """Replace the rows of ``batch``'s keys in a partitioned parquet table, adding new keys.
+
+    Only partitions that ``batch`` touches are read and rewritten (dynamic
+    partition overwrite). The merged rows are materialised first, since a path
+    cannot be read and overwritten by the same job.
+    """
+    spark = batch.sparkSession
+    changed = batch.withColumn(partition_col, F.col(partition_col))
+    if _table_exists(spark, table_path):
+        current = spark.read.parquet(table_path)
+        touched = changed.select(partition_col).distinct()
+        kept = current.join(touched, partition_col, "left_semi").join(
+            changed.select(*keys), list(keys), "left_anti"
+        )
+        merged = materialize(kept.unionByName(changed))
+    else:
+        merged = changed
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(table_path)
+    )

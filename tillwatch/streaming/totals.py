@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.operators.features import LINE_KEY, _measure_aggregates, with_line_flags
-from tillwatch.plans.workspace import materialize
 from tillwatch.settings import DEFAULT, RiskSettings
+from tillwatch.sources.sinks import upsert
 from tillwatch.sources.schemas import POS_TRANSACTIONS
 
 # Number of hash buckets of an employee-keyed table; an update rewrites only its buckets.
@@ -54,40 +54,6 @@ def streaming_refund_no_receipt_counts(lines: DataFrame) -> DataFrame:
     return hits.dropDuplicates(LINE_KEY).groupBy("employee_id").agg(F.count(F.lit(1)).alias("pattern_count"))
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
-def upsert(batch: DataFrame, table_path: str, keys: Sequence[str], partition_col: str) -> None:
-    """Replace the rows of ``batch``'s keys in a partitioned parquet table, adding new keys.
-
-    Only partitions that ``batch`` touches are read and rewritten (dynamic
-    partition overwrite). The merged rows are materialised first, since a path
-    cannot be read and overwritten by the same job.
-    """
-    spark = batch.sparkSession
-    changed = batch.withColumn(partition_col, F.col(partition_col))
-    if _table_exists(spark, table_path):
-        current = spark.read.parquet(table_path)
-        touched = changed.select(partition_col).distinct()
-        kept = current.join(touched, partition_col, "left_semi").join(
-            changed.select(*keys), list(keys), "left_anti"
-        )
-        merged = materialize(kept.unionByName(changed))
-    else:
-        merged = changed
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(table_path)
-    )
-
-
 def start_monthly_totals(
     lines: DataFrame,
     table_path: str,
