@@ -28,6 +28,22 @@ from tillwatch.sources.schemas import POS_TRANSACTIONS
 EMPLOYEE_BUCKETS = 64
 
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, snapshotted to the checkpoint) unless
+    the session already chose a state store; the line-key state outgrows executor memory.
+
+    Must run before a query first starts on a checkpoint; the choice is fixed for it.
+    """
+    current = spark.conf.get(STATE_PROVIDER_KEY, None)
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    if current in (None, "", default):
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 def line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Sale lines landing in ``landing_dir`` (or folders below it) as parquet files, as a stream.
 
