@@ -2,8 +2,9 @@
 
 On a cluster the shared folder is the one the session names in
 ``spark.checkpoint.dir``; jobs read it from the session and never pick a
-machine-local folder there. Only a session that names none (a local run or a
-test) gets a fresh temporary folder of its own.
+machine-local folder there. Only a local-mode session that names none (a
+local run or a test) gets a fresh temporary folder of its own; a cluster
+session without the setting is refused.
 """
 
 from __future__ import annotations
@@ -26,7 +27,15 @@ def shared_root(spark: SparkSession) -> str:
             root = None
     if not root:
         current = sc.getCheckpointDir()
-        root = os.path.dirname(current) if current else tempfile.mkdtemp(prefix="tillwatch-")
+        if current:
+            root = os.path.dirname(current)
+        elif sc.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="tillwatch-")
+        else:
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder on shared storage; "
+                "intermediate tables cannot live on one machine's disk"
+            )
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root
