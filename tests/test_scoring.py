@@ -75,3 +75,24 @@ def test_latest_row_and_store_band_counts(spark):
     jan = counts["2024-01"]
     assert (jan["employee_months"], jan["monitor_count"], jan["moderate_count"], jan["high_count"]) == (4, 0, 1, 3)
     assert jan["top_reason"] == "void" and counts["2024-02"]["top_reason"] is None
+
+
+def test_high_risk_share_per_terminal_feeds_the_terminal_score(spark):
+    staffed = spark.createDataFrame(
+        [(5, None, "2024-01", 1), (5, None, "2024-01", 1), (5, None, "2024-01", 2), (6, 1, "2024-01", 2)],
+        "pos_terminal_id long, store_id long, year_month string, employee_id long")
+    risk = spark.createDataFrame(
+        [(1, "2024-01", "High"), (2, "2024-01", "Monitor")], "employee_id long, year_month string, risk_flag string")
+    share = {r["pos_terminal_id"]: r for r in scoring.terminal_high_risk_employee_ratio(staffed, risk).collect()}
+    assert (share[5]["employees"], share[5]["high_risk_employees"], share[5]["high_risk_employee_ratio"]) == (2, 1, 0.5)
+    assert share[6]["high_risk_employee_ratio"] == 0.0
+    tf = spark.createDataFrame(
+        [(5, None, "2024-01", 0.0, 0.0, 0.0), (6, 1, "2024-01", 0.0, 0.0, 0.0)],
+        "pos_terminal_id long, store_id long, year_month string, refund_rate double, void_rate double, override_rate double")
+    from dataclasses import replace
+
+    scaled = replace(DEFAULT, terminal_scale=1.0)
+    shares = scoring.terminal_high_risk_employee_ratio(staffed, risk)
+    got = {r["pos_terminal_id"]: r for r in scoring.terminal_risk(tf, scaled, shares).collect()}
+    assert got[5]["risk_score"] == pytest.approx(20.0) and got[5]["high_risk_employee_ratio"] == 0.5
+    assert got[6]["risk_score"] == 0.0 and got[6]["risk_flag"] == "Monitor"

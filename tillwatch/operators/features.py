@@ -214,6 +214,18 @@ def employee_monthly_features(
     return enrich_with_masters(monthly, employees, stores)
 
 
+def terminal_staff(lines: DataFrame) -> DataFrame:
+    """Distinct (till, line store, month, employee) of the dated lines with an employee."""
+    dated = lines.select(
+        "transaction_id", "line_number", "pos_terminal_id", "store_id", "employee_id", "transaction_timestamp"
+    ).where(F.col("transaction_timestamp").isNotNull() & F.col("employee_id").isNotNull())
+    return (
+        distinct_lines(dated)
+        .select("pos_terminal_id", "store_id", month_of().alias("year_month"), "employee_id")
+        .distinct()
+    )
+
+
 def terminal_monthly_features(lines: DataFrame) -> DataFrame:
     """Per till, store (of the line) and month: line count, flag sums and rates."""
     dated = lines.select(

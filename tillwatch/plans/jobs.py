@@ -257,11 +257,7 @@ def terminal_high_risk_employee_ratio(
     spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT
 ) -> DataFrame:
     """Per terminal and month: share of its distinct employees whose month scores High."""
-    lines = read_input(spark, data_dir, "pos_transactions")
-    staffed = features.distinct_lines(
-        lines.select("transaction_id", "line_number", "pos_terminal_id", "store_id", "employee_id", "transaction_timestamp")
-        .where(F.col("transaction_timestamp").isNotNull() & F.col("employee_id").isNotNull())
-    ).withColumn("year_month", features.month_of())
+    staffed = features.terminal_staff(read_input(spark, data_dir, "pos_transactions"))
     risk = score_with_clusters(spark, data_dir, settings)
     return scoring.terminal_high_risk_employee_ratio(staffed, risk)
 

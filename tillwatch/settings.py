@@ -65,6 +65,8 @@ class RiskSettings:
     terminal_scale: float = 100.0
     # Terminal bands are closed above at this value; higher scores get no band.
     terminal_band_top: float = 100.0
+    # Feed the share of High employees per till-month into the terminal score (else it counts 0).
+    terminal_uses_employee_share: bool = False
     target_recall: float = 0.75
     target_fpr: float = 0.10
     top_patterns: int = 5
