@@ -24,10 +24,13 @@ lines_strategy = st.lists(
 
 
 def _rows(raw):
+    """Sale lines; a repeated basket and line number is a verbatim copy of its first line."""
+    first = {}
     out = []
     for tid, ln, emp, hours, refund, pay in raw:
         ts = None if hours is None else dt.datetime(2024, 1, 1) + dt.timedelta(hours=hours * 7)
-        out.append(line(tid, emp, ts, line_number=ln, refund=refund, pay=pay))
+        row = first.setdefault((tid, ln), line(tid, emp, ts, line_number=ln, refund=refund, pay=pay))
+        out.append(row)
     return out
 
 
