@@ -37,16 +37,22 @@ def average_rank_percentile(
     out: str = "percentile",
     hot_rows: int = 2_000_000,
     accuracy: int = 10_000,
+    hot_summary: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Add ``out`` = average rank of ``value`` within its group / non-null count.
 
     Ties share the mean of their positions; a NULL value gives NULL.
+    ``hot_summary`` = (number of groups above ``hot_rows``, largest group size),
+    when the caller already knows it, saves the job that measures it.
     """
     groups = list(groups)
     v = F.col(value)
     sizes = long.groupBy(*groups).agg(F.count(v).alias("_n"))
     hot = sizes.where(F.col("_n") > hot_rows)
-    hot_stats = hot.agg(F.count(F.lit(1)).alias("groups"), F.max("_n").alias("max_n")).first()
+    if hot_summary is None:
+        row = hot.agg(F.count(F.lit(1)).alias("groups"), F.max("_n").alias("max_n")).first()
+        hot_summary = (row["groups"], row["max_n"])
+    hot_stats = {"groups": hot_summary[0], "max_n": hot_summary[1]}
     if not hot_stats["groups"]:
         w = Window.partitionBy(*groups).orderBy(v.asc_nulls_last())
         whole = Window.partitionBy(*groups)
@@ -113,6 +119,7 @@ def exact_quantiles(
     value: str = "value",
     accuracy: int = 100_000,
     exact_limit: int = EXACT_IN_ONE_TASK,
+    counts: dict | None = None,
 ) -> DataFrame:
     """Linearly interpolated quantiles of ``value`` per ``group`` (NULLs skipped).
 
@@ -120,12 +127,14 @@ def exact_quantiles(
     Only scalars (counts and interval bounds per group and probability) reach
     the driver; the number of groups must be small (here, one per metric).
     Groups of at most ``exact_limit`` values use one exact aggregate instead.
+    ``counts`` (non-null values per group), when known, saves the job that counts them.
     """
     spark: SparkSession = long.sparkSession
     v = F.col(value)
     data = long.select(group, v.alias("_v")).where(F.col("_v").isNotNull())
-    sizes = data.groupBy(group).agg(F.count(F.lit(1)).alias("n")).collect()
-    if max((row["n"] for row in sizes), default=0) <= exact_limit:
+    if counts is None:
+        counts = {r[group]: r["n"] for r in data.groupBy(group).agg(F.count(F.lit(1)).alias("n")).collect()}
+    if max(counts.values(), default=0) <= exact_limit:
         # Few enough values per group for Spark's exact percentile, which keeps
         # each group's distinct values in one task.
         exact = data.groupBy(group).agg(F.percentile("_v", list(probs)).alias("_q"))
