@@ -125,18 +125,22 @@ def processed_employee_features(spark: SparkSession, data_dir: str, settings: Ri
 
 
 def zscore_outlier_flags(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
+    """Employee-months whose rate lies more than 2.5 store standard deviations from the store mean."""
     return peers.zscore_outliers(_processed(spark, data_dir, settings)[1], settings)
 
 
 def iqr_outlier_flags(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
+    """Employee-months whose rate lies outside the global 1.5 IQR fences."""
     return peers.iqr_outliers(_processed(spark, data_dir, settings)[1], settings)
 
 
 def percentile_outlier_flags(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
+    """Employee-months in the top five percent of their store on a rate."""
     return peers.percentile_outliers(_processed(spark, data_dir, settings)[1], settings)
 
 
 def store_outlier_counts(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
+    """Per store and metric: employee-months flagged by each outlier method and by any."""
     return peers.store_outlier_counts(_processed(spark, data_dir, settings)[1], settings)
 
 
@@ -144,18 +148,22 @@ def store_outlier_counts(spark: SparkSession, data_dir: str, settings: RiskSetti
 
 
 def high_discount_cash_counts(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
+    """Per employee, all-time cash lines discounted above 30 percent of the final price."""
     return patterns.high_discount_cash_counts(read_input(spark, data_dir, "pos_transactions"), settings)
 
 
 def refund_no_receipt_counts(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
+    """Per employee, all-time refund lines given without a receipt."""
     return patterns.refund_no_receipt_counts(read_input(spark, data_dir, "pos_transactions"))
 
 
 def latest_pattern_counts(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
+    """Per employee, both pattern counts from the latest month that has them."""
     return patterns.latest_pattern_counts(build_employee_features(spark, data_dir, settings))
 
 
 def store_pattern_totals(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
+    """Per home store, sums of the employees' latest pattern counts."""
     latest = latest_pattern_counts(spark, data_dir, settings)
     return patterns.store_pattern_totals(latest, read_input(spark, data_dir, "employee_master"))
 
@@ -179,6 +187,7 @@ def _standardized(spark: SparkSession, data_dir: str, settings: RiskSettings) ->
 
 
 def standardized_behavior_features(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
+    """The five clustering features centred and scaled by the population std."""
     std = _standardized(spark, data_dir, settings)
     return std.select(*KEYS, *[c for c in std.columns if c.startswith("std_")])
 
@@ -188,10 +197,12 @@ def _clustered(spark: SparkSession, data_dir: str, settings: RiskSettings) -> Da
 
 
 def behavior_clusters(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
+    """Behaviour cluster of every employee-month (k-means, a fixed point of its means)."""
     return _clustered(spark, data_dir, settings).select(*KEYS, "cluster")
 
 
 def behavior_cluster_risk(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
+    """Per cluster: members, centroid in original units, raw and 0..1 risk."""
     return clustering.cluster_risk_table(_clustered(spark, data_dir, settings))
 
 
@@ -199,6 +210,7 @@ def behavior_cluster_risk(spark: SparkSession, data_dir: str, settings: RiskSett
 
 
 def anomaly_components(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
+    """Refund, void and override anomalies from capped |z|, and the time anomaly."""
     comps = scoring.anomaly_components(_processed(spark, data_dir, settings)[1], settings)
     return comps.select(*KEYS, "refund_anomaly", "void_anomaly", "override_anomaly", "time_anomaly")
 
@@ -215,6 +227,7 @@ def employee_risk_cluster_fallback(spark: SparkSession, data_dir: str, settings:
 
 
 def score_with_clusters(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
+    """Employee-month scores using each row's behaviour-cluster risk."""
     feats, processed = _processed(spark, data_dir, settings)
     std = materialize(clustering.standardized_features(feats, settings=settings))
     clustered = materialize(clustering.behavior_clusters(std, settings))
@@ -235,10 +248,12 @@ def employee_risk_scores(
 
 
 def latest_employee_risk(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
+    """One current risk row per employee: its latest scored month."""
     return scoring.latest_employee_risk(_fallback_risk(spark, data_dir, settings))
 
 
 def store_risk_band_counts(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
+    """Per store and month: rows per band and the most common High reason."""
     return scoring.store_risk_band_counts(_fallback_risk(spark, data_dir, settings))
 
 
@@ -270,6 +285,7 @@ def _labels(spark: SparkSession, data_dir: str):
 
 
 def employee_months_with_labels(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
+    """Each employee's investigation outcome on every feature month."""
     feats = build_employee_features(spark, data_dir, settings).select(*KEYS)
     return evaluation.with_labels(feats, _labels(spark, data_dir)).select(*KEYS, "ground_truth", "fraud_type")
 
@@ -280,24 +296,29 @@ def _labelled_scores(spark: SparkSession, data_dir: str, settings: RiskSettings)
 
 
 def threshold_metrics(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
+    """Confusion counts, precision, recall and false-positive rate at score 85."""
     return evaluation.threshold_metrics(_labelled_scores(spark, data_dir, settings), settings.high_cut)
 
 
 def detection_tradeoff_curve(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
+    """Metrics at every distinct score used as the alert threshold."""
     return evaluation.tradeoff_curve(_labelled_scores(spark, data_dir, settings))
 
 
 def best_alert_threshold(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
+    """The lowest threshold meeting recall >= 0.75 and false-positive rate <= 0.10."""
     curve = evaluation.tradeoff_curve(_labelled_scores(spark, data_dir, settings))
     return evaluation.best_threshold(curve, settings)
 
 
 def detection_error_analysis(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
+    """Employee-months the score gets wrong at threshold 85."""
     errors = evaluation.error_analysis(_labelled_scores(spark, data_dir, settings), settings.high_cut)
     return errors.select(*KEYS, "error_type")
 
 
 def missed_fraud_by_type(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
+    """Missed fraud employee-months at threshold 85 per fraud type."""
     errors = evaluation.error_analysis(_labelled_scores(spark, data_dir, settings), settings.high_cut)
     return evaluation.missed_by_fraud_type(errors)
 
@@ -317,10 +338,12 @@ def alert_threshold_recalibration(spark: SparkSession, data_dir: str, settings:
 
 
 def input_checks(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
+    """One status row per input table; see ``diagnostics.require_inputs`` to stop a run."""
     return diagnostics.input_checks(spark, data_dir)
 
 
 def input_file_diagnostics(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
+    """Rows, stored columns and a sample row of each input table."""
     names = ["store_master", "employee_master", "pos_transactions", "anomaly_employees"]
     return diagnostics.table_profiles(spark, {n: table_path(data_dir, n) for n in names})
 
