@@ -90,7 +90,8 @@ def _value_sum(c: str):
     return F.coalesce(F.sum(c), F.lit(0.0)).cast("double")
 
 
-def _measure_aggregates() -> list:
+def monthly_measure_aggregates() -> list:
+    """The twelve additive measures of an employee-month, as aggregate columns over flagged lines."""
     n, d = _count_sum, _value_sum
     return [
         n("refund_flag").alias("refund_count"),
@@ -154,7 +155,7 @@ def employee_monthly_totals(lines: DataFrame, settings: RiskSettings = DEFAULT)
     # hash aggregate; the month text is derived after it.
     numeric = with_line_flags(dated, settings).select(*LINE_KEY, *_NUMERIC_LINE_COLUMNS)
     flagged = distinct_lines(numeric).withColumn("year_month", month_of())
-    return flagged.groupBy("employee_id", "year_month").agg(*_measure_aggregates())
+    return flagged.groupBy("employee_id", "year_month").agg(*monthly_measure_aggregates())
 
 
 def monthly_rates(totals: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.operators.features import LINE_KEY, _measure_aggregates, with_line_flags
+from tillwatch.operators.features import LINE_KEY, monthly_measure_aggregates, with_line_flags
 from tillwatch.settings import DEFAULT, RiskSettings
 from tillwatch.sources.sinks import upsert
 from tillwatch.sources.schemas import POS_TRANSACTIONS
@@ -59,7 +59,7 @@ def streaming_monthly_totals(lines: DataFrame, settings: RiskSettings = DEFAULT)
     """Streaming employee-month totals; copies count once however late they arrive."""
     dated = lines.where(F.col("employee_id").isNotNull() & F.col("transaction_timestamp").isNotNull())
     flagged = with_line_flags(dated.dropDuplicates(LINE_KEY), settings)
-    return flagged.groupBy("employee_id", "year_month").agg(*_measure_aggregates())
+    return flagged.groupBy("employee_id", "year_month").agg(*monthly_measure_aggregates())
 
 
 def streaming_refund_no_receipt_counts(lines: DataFrame) -> DataFrame:
