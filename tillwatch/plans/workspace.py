@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -47,15 +48,15 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
-    """A new, unused location under the shared folder, for one run's state."""
-    base = output_path(spark, "runs")
-    if base.startswith("/") or base.startswith("file:"):
-        local = base[len("file:"):] if base.startswith("file:") else base
-        os.makedirs(local, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
-    import uuid
-
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+    """A new, unused location under the shared folder, for one run's tables or state."""
+    return os.path.join(output_path(spark, "runs"), f"{name}-{uuid.uuid4().hex}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written under a fresh path and read back: computed once, and safe from lost executors."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize(df: DataFrame) -> DataFrame:
