@@ -42,6 +42,8 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
     default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
     if current in (None, "", default):
         spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+    # Otherwise each partition's store reserves several MB of disk, however little it holds.
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
 
 
 def line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
