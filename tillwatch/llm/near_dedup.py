@@ -31,7 +31,7 @@ SHINGLE_WORDS, LEAST_PERCENT = 5, 75
 #: Signature coordinates, and how many of them two classes must have in common to be compared.
 #: Two texts that are 75 percent alike miss that once in 26,000 times.
 COORDINATES, MATCHES = 24, 9
-BLOCK = 256
+BLOCK = 512
 SALTS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64) * MIX_A)
 
 
