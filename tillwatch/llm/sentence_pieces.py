@@ -113,7 +113,8 @@ def encoded(text: Column, model: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         texts = pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), MARK, " ")
-        marked = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
+        none, space = (pa.scalar(x, pa.large_string()) for x in ("", " "))
+        marked = pc.if_else(pc.equal(texts, none), none, pc.binary_join_element_wise(space, texts, none))
         parts = [pieces_of(model).encode(*piece) for piece in pieces(marked)] or [(np.zeros(0, np.int32), np.zeros(0, np.int64))]
         return ragged(*(np.concatenate([p[k] for p in parts]) for k in (0, 1)))
 
