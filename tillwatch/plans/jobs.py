@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators import clustering, evaluation, features, patterns, peers, scoring
-from tillwatch.plans.workspace import materialize, output_path, reuse
+from tillwatch.plans.workspace import fresh_path, materialize, stored
 from tillwatch.settings import DEFAULT, MONTHLY_MEASURES, RiskSettings
 from tillwatch.sources import diagnostics, sinks
 from tillwatch.sources.readers import load_inputs, read_input, read_optional_input, table_path
@@ -57,13 +57,13 @@ def employee_monthly_features(
 ) -> DataFrame:
     """Build the employee-month feature table, write it (replacing any earlier one), read it back."""
     table = build_employee_features(spark, data_dir, settings)
-    path = out_path or output_path(spark, "features_employee_monthly")
+    path = out_path or fresh_path(spark, "features_employee_monthly")
     sinks.write_table(table, path)
     return sinks.read_back(spark, path, table)
 
 
 def _features(spark: SparkSession, data_dir: str, settings: RiskSettings) -> DataFrame:
-    return reuse(build_employee_features(spark, data_dir, settings))
+    return stored(build_employee_features(spark, data_dir, settings))
 
 
 def terminal_monthly_features(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
@@ -116,7 +116,7 @@ def approx_iqr_fences(spark: SparkSession, data_dir: str, settings: RiskSettings
 
 def _processed(spark: SparkSession, data_dir: str, settings: RiskSettings) -> tuple[DataFrame, DataFrame]:
     feats = _features(spark, data_dir, settings)
-    return feats, reuse(peers.processed_features(feats, None, settings))
+    return feats, stored(peers.processed_features(feats, None, settings))
 
 
 def processed_employee_features(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
@@ -173,7 +173,7 @@ def repeat_pattern_report(
 ) -> DataFrame:
     """Per-store pattern report, written as one JSON object per store, then read back."""
     report = patterns.repeat_pattern_report(store_pattern_totals(spark, data_dir, settings), settings)
-    path = out_path or output_path(spark, "repeat_patterns")
+    path = out_path or fresh_path(spark, "repeat_patterns")
     sinks.write_json_report(report, path)
     return spark.read.schema(report.schema).json(path)
 
@@ -242,7 +242,7 @@ def employee_risk_scores(
 ) -> DataFrame:
     """Employee-month scores with behaviour clusters; written, then read back."""
     risk = score_with_clusters(spark, data_dir, settings)
-    path = out_path or output_path(spark, "employee_risk")
+    path = out_path or fresh_path(spark, "employee_risk")
     sinks.write_table(risk, path)
     return sinks.read_back(spark, path, risk)
 
@@ -263,7 +263,7 @@ def terminal_risk_scores(
     """Terminal-month scores and bands; written, then read back."""
     term = features.terminal_monthly_features(read_input(spark, data_dir, "pos_transactions"))
     risk = scoring.terminal_risk(term, settings)
-    path = out_path or output_path(spark, "pos_risk")
+    path = out_path or fresh_path(spark, "pos_risk")
     sinks.write_table(risk, path)
     return sinks.read_back(spark, path, risk)
 
@@ -292,7 +292,7 @@ def employee_months_with_labels(spark: SparkSession, data_dir: str, settings: Ri
 
 def _labelled_scores(spark: SparkSession, data_dir: str, settings: RiskSettings) -> DataFrame:
     risk = _fallback_risk(spark, data_dir, settings)
-    return reuse(evaluation.with_labels(risk, _labels(spark, data_dir)))
+    return stored(evaluation.with_labels(risk, _labels(spark, data_dir)))
 
 
 def threshold_metrics(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
@@ -329,7 +329,7 @@ def alert_threshold_recalibration(spark: SparkSession, data_dir: str, settings:
     risk = _fallback_risk(spark, data_dir, settings)
     if labels is None:
         return risk.select(*KEYS, "risk_score", "risk_flag")
-    scored = reuse(evaluation.with_labels(risk, labels))
+    scored = stored(evaluation.with_labels(risk, labels))
     best = evaluation.best_threshold(evaluation.tradeoff_curve(scored), settings)
     return evaluation.recalibrated_flags(scored, best).select(*KEYS, "risk_score", "risk_flag")
 
@@ -354,7 +354,6 @@ def input_file_diagnostics(spark: SparkSession, data_dir: str, settings: RiskSet
 def risk_scoring_run(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
     """Run the whole scoring job, writing its three outputs; returns the written employee risk."""
     from tillwatch.plans.scoring_run import run_scoring
-    from tillwatch.plans.workspace import fresh_path
 
     return run_scoring(spark, data_dir, fresh_path(spark, "scoring_run"), settings).employee_risk
 
@@ -380,7 +379,7 @@ def employee_risk_csv(
 ) -> DataFrame:
     """Employee risk written as CSV with a header (replacing any earlier file), read back typed."""
     risk = _fallback_risk(spark, data_dir, settings)
-    path = out_path or output_path(spark, "employee_risk_csv")
+    path = out_path or fresh_path(spark, "employee_risk_csv")
     sinks.write_table(risk, path, "csv")
     return sinks.read_back(spark, path, risk, "csv")
 
@@ -391,7 +390,7 @@ def processed_features_with_store_lookup(
     """Peer comparison of a feature table that carries no store: the home store is looked up first."""
     inp = load_inputs(spark, data_dir)
     monthly = features.rolling_sums(features.monthly_rates(features.employee_monthly_totals(inp.transactions, settings)), settings)
-    return peers.processed_features(reuse(monthly), inp.employees, settings)
+    return peers.processed_features(stored(monthly), inp.employees, settings)
 
 
 def latest_patterns_with_store(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:

@@ -13,7 +13,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -52,7 +51,7 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return os.path.join(output_path(spark, "runs"), f"{name}-{uuid.uuid4().hex}")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str = "table") -> DataFrame:
     """``df`` written under a fresh path and read back: computed once, and safe from lost executors."""
     path = fresh_path(df.sparkSession, name)
     df.write.parquet(path)
@@ -67,12 +66,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def reuse(df: DataFrame) -> DataFrame:
-    """Keep ``df`` in executor memory (spilling to disk) for several reads within one job.
-
-    Blocks lost with an executor are recomputed from the plan, so results stay
-    whole; use ``materialize`` where that plan is long or read in a loop.
-    """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -21,6 +21,9 @@ from tillwatch.sources.schemas import INPUT_TABLES, REQUIRED_COLUMNS
 # Text that a CSV export uses for a missing value; read as NULL.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "#N/A", "-NaN", "-nan", "<NA>")
 
+# How CSV files are written and read: a quote inside quoted text is doubled, and spaces stay.
+CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 class MissingInputError(RuntimeError):
     """A required input table is absent, empty or lacks a required column."""
@@ -38,7 +41,8 @@ def _cast_by_name(df: DataFrame, schema: T.StructType, from_text: bool) -> DataF
             trimmed = F.trim(c)
             c = F.when(trimmed.isin(*MISSING_TOKENS), F.lit(None)).otherwise(c)
             if isinstance(field.dataType, (T.IntegerType, T.LongType)):
-                c = c.try_cast("double").try_cast(field.dataType)
+                # Ids above 2^53 don't survive a double; '12.0' is no integer to a cast.
+                c = F.coalesce(c.try_cast(field.dataType), c.try_cast("decimal(38, 10)").try_cast(field.dataType))
             elif isinstance(field.dataType, T.TimestampNTZType):
                 c = F.to_timestamp_ntz(c)
             else:
@@ -65,9 +69,7 @@ def read_table(
     """
     fmt = fmt or ("csv" if path.rstrip("/").endswith(".csv") else "parquet")
     if fmt == "csv":
-        raw = spark.read.options(
-            header=True, inferSchema=False, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-        ).csv(path)
+        raw = spark.read.options(inferSchema=False, multiLine=True, **CSV).csv(path)
         return _cast_by_name(raw, schema, from_text=True)
     return _cast_by_name(spark.read.parquet(path), schema, from_text=False)
 

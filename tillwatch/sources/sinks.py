@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.plans.workspace import materialize
+from tillwatch.sources.readers import CSV
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
@@ -17,7 +18,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
         # Keep spaces around text: ' Cash' and 'Cash' are different tenders.
-        writer.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+        writer.options(**CSV).csv(path)
     else:
         writer.format(fmt).save(path)
 
@@ -25,9 +26,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
 def read_back(spark: SparkSession, path: str, like: DataFrame, fmt: str = "parquet") -> DataFrame:
     """Read a written table with the schema it was written with."""
     if fmt == "csv":
-        return spark.read.schema(like.schema).options(
-            header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-        ).csv(path)
+        return spark.read.schema(like.schema).options(multiLine=True, **CSV).csv(path)
     return spark.read.format(fmt).load(path).select(*like.columns)
 
 
@@ -37,11 +36,9 @@ def write_json_report(df: DataFrame, path: str) -> None:
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    """Whether anything lies at the path; a table that is there but can't be read must not pass for a new one."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
 def upsert(batch: DataFrame, table_path: str, keys: Sequence[str], partition_col: str) -> None:
