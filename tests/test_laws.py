@@ -56,18 +56,3 @@ def test_tradeoff_curve_is_monotone_and_contains_the_best_threshold(spark, odd):
     best = jobs.best_alert_threshold(spark, odd).collect()
     feasible = [r for r in curve if r["recall"] >= 0.75 and r["false_positive_rate"] <= 0.10]
     assert [r["threshold"] for r in best] == [r["threshold"] for r in feasible[:1]]
-
-
-def test_splitting_hot_stores_changes_no_processed_value(spark, odd):
-    from dataclasses import replace
-
-    from tillwatch.operators import peers
-    from tillwatch.settings import DEFAULT
-
-    feats = jobs.build_employee_features(spark, odd).cache()
-    whole = sorted(peers.processed_features(feats).collect())
-    split = sorted(peers.processed_features(feats, settings=replace(DEFAULT, hot_group_rows=40)).collect())
-    assert len(whole) == len(split)
-    for a, b in zip(whole, split):
-        for x, y in zip(a, b):
-            assert (x is None and y is None) or x == y or abs(x - y) < 1e-12

@@ -1,31 +1,56 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from tillwatch.functions.ranking import average_rank_percentile, exact_quantiles
+from tillwatch.functions.ranking import average_rank_percentile, exact_quantiles, with_running_totals
 
 
 def _long(spark, rows):
     return spark.createDataFrame(rows, "id long, g string, value double")
 
 
+@pytest.fixture
+def many_ranges(spark):
+    """Small tables keep all their value ranges, as large ones do."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_ties_take_their_average_rank(spark):
-    df = _long(spark, [(1, "a", 1.0), (2, "a", 2.0), (3, "a", 2.0), (4, "a", 3.0), (5, "a", None)])
+    df = _long(spark, [(1, "a", 1.0), (2, "a", 2.0), (3, "a", 2.0), (4, "a", 3.0), (5, "a", None), (6, None, 1.0)])
     got = {r["id"]: r["percentile"] for r in average_rank_percentile(df, ["g"]).collect()}
-    assert got == {1: 0.25, 2: 0.625, 3: 0.625, 4: 1.0, 5: None}
+    assert got == {1: 0.25, 2: 0.625, 3: 0.625, 4: 1.0, 5: None, 6: None}
 
 
-def test_split_hot_groups_rank_exactly_like_one_window(spark):
+def test_ranks_over_many_ranges_equal_brute_force(spark, many_ranges):
     rnd = random.Random(7)
-    rows = [(i, "hot", float(rnd.randint(0, 40))) for i in range(3000)]
-    rows += [(10_000 + i, "cold", float(rnd.randint(0, 5))) for i in range(50)]
-    rows += [(20_000, "hot", None)]
-    df = _long(spark, rows)
-    whole = {r["id"]: r["percentile"] for r in average_rank_percentile(df, ["g"]).collect()}
-    split = {r["id"]: r["percentile"] for r in average_rank_percentile(df, ["g"], hot_rows=200).collect()}
-    assert whole.keys() == split.keys()
-    for k, v in whole.items():
-        assert (v is None and split[k] is None) or abs(v - split[k]) < 1e-12
+    rows = [(i, "hot", float(rnd.choice([0, 0, 0, rnd.randint(-40, 40)]))) for i in range(2000)]
+    rows += [(10_000 + i, "cold", float(rnd.randint(0, 5))) for i in range(50)] + [(20_000, "hot", None)]
+    got = {r["id"]: r["percentile"] for r in average_rank_percentile(_long(spark, rows), ["g"]).collect()}
+    assert len(got) == len(rows)
+    for i, g, v in rows:
+        if v is None:
+            assert got[i] is None
+            continue
+        peers = [w for _, h, w in rows if h == g and w is not None]
+        rank = sum(w < v for w in peers) + (peers.count(v) + 1) / 2
+        assert abs(got[i] - rank / len(peers)) < 1e-12
+
+
+def test_no_task_holds_all_ties_or_a_whole_group(spark, many_ranges):
+    rows = spark.range(40_000).select(F.when(F.col("id") % 10 > 0, 0.0).otherwise(F.col("id") / 7).alias("value"))
+    counts = rows.groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    assert counts.count() == 4_000
+    ranged = counts.repartitionByRange("value").groupBy(F.spark_partition_id()).count().collect()
+    assert len(ranged) > 1 and max(r["count"] for r in ranged) < 2_000
+    sums = {r["value"]: r for r in with_running_totals(counts, [], "value", ["n"]).collect()}
+    assert sums[0.0]["n_below"] == 0 and {r["n_total"] for r in sums.values()} == {40_000}
+    below = 0
+    for value in sorted(sums):
+        assert sums[value]["n_below"] == below
+        below += sums[value]["n"]
 
 
 def test_store_percentiles_average_n_plus_one_over_2n(spark):
@@ -41,13 +66,11 @@ def test_quantiles_interpolate_linearly(spark):
     assert (q["q0"], q["q1"]) == (2.0, 4.0)
 
 
-def test_bracketed_quantiles_equal_the_exact_aggregate(spark):
+def test_quantiles_over_many_ranges_equal_the_exact_aggregate(spark, many_ranges):
     rnd = random.Random(11)
-    rows = [(i, g, float(rnd.randint(0, 500)) / 7) for g in ("x", "y") for i in range(4000)]
+    rows = [(i, g, max(0.0, float(rnd.randint(-300, 500))) / 7) for g in ("x", "y") for i in range(3999)]
     df = _long(spark, rows)
-    probs = [0.25, 0.5, 0.75]
-    exact = {r["g"]: r for r in exact_quantiles(df, "g", probs).collect()}
-    bracket = {r["g"]: r for r in exact_quantiles(df, "g", probs, accuracy=50, exact_limit=10).collect()}
-    for g in ("x", "y"):
-        for i in range(3):
-            assert abs(exact[g][f"q{i}"] - bracket[g][f"q{i}"]) < 1e-9
+    probs = [0.1, 0.25, 0.5, 0.75, 1.0]
+    exact = {r["g"]: r["q"] for r in df.groupBy("g").agg(F.percentile("value", probs).alias("q")).collect()}
+    for r in exact_quantiles(df, "g", probs).collect():
+        assert all(abs(r[f"q{i}"] - q) < 1e-9 for i, q in enumerate(exact[r["g"]]))

@@ -1,231 +1,97 @@
-"""Ranks and quantiles that stay distributed when one group is huge.
-
-``average_rank_percentile`` ranks values within groups (a store and a metric)
-and divides the average rank of ties by the group's non-null count. Normally
-that is one window partitioned by the group. A group with more rows than
-``hot_rows`` would become one task, so such groups are first cut into value
-ranges at approximate quantiles (equal values always fall in the same range),
-each range is ranked in its own task, and the counts of the lower ranges are
-added back. The result is exact either way.
-
-``exact_quantiles`` gives linearly interpolated quantiles over a whole column
-without sorting the column in one task: an approximate quantile sketch (a
-partial aggregate) brackets each wanted rank in a narrow value interval, only
-the rows inside the interval are sorted, and the rows below it are counted.
+"""Ranks, quantiles and running totals that stay distributed when one group is huge.
+
+Equal values are counted first, with partial aggregation, so however many rows
+share a value they become one row. These value counts are cut into value
+ranges by a range partitioning, whose number of ranges follows the shuffle
+partitions. Running totals are taken inside each range and the totals of the
+lower ranges are added: no task ever sorts a whole group. Ranks and quantiles
+both follow from the running totals.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Largest table, in estimated bytes, that is shipped to every task.
-BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
-MAX_RANGES_PER_GROUP = 1024
-# Groups with at most this many values get their quantiles from one exact aggregate.
-EXACT_IN_ONE_TASK = 1_000_000
+from tillwatch.plans.workspace import stored
 
 
-def average_rank_percentile(
-    long: DataFrame,
-    groups: Sequence[str],
-    value: str = "value",
-    out: str = "percentile",
-    hot_rows: int = 2_000_000,
-    accuracy: int = 10_000,
-    hot_summary: tuple[int, int] | None = None,
-) -> DataFrame:
-    """Add ``out`` = average rank of ``value`` within its group / non-null count.
+def with_running_totals(df: DataFrame, groups: Sequence[str], order: str, counts: Sequence[str]) -> DataFrame:
+    """Add ``<c>_below`` and ``<c>_total`` for each column of ``counts``.
 
-    Ties share the mean of their positions; a NULL value gives NULL.
-    ``hot_summary`` = (number of groups above ``hot_rows``, largest group size),
-    when the caller already knows it, saves the job that measures it.
+    These sum ``c`` over the rows of the group with a lower ``order``, and over
+    the whole group. ``order`` must be unique within a group; groups and
+    ``order`` must not be NULL. Without ``groups`` the table is one group.
     """
-    groups = list(groups)
-    v = F.col(value)
-    sizes = long.groupBy(*groups).agg(F.count(v).alias("_n"))
-    hot = sizes.where(F.col("_n") > hot_rows)
-    if hot_summary is None:
-        row = hot.agg(F.count(F.lit(1)).alias("groups"), F.max("_n").alias("max_n")).first()
-        hot_summary = (row["groups"], row["max_n"])
-    hot_stats = {"groups": hot_summary[0], "max_n": hot_summary[1]}
-    if not hot_stats["groups"]:
-        w = Window.partitionBy(*groups).orderBy(v.asc_nulls_last())
-        whole = Window.partitionBy(*groups)
-        pct = (F.rank().over(w) + F.count(v).over(w)) / (2.0 * F.count(v).over(whole))
-        return long.withColumn(out, F.when(v.isNotNull(), pct))
-
-    ranges = min(MAX_RANGES_PER_GROUP, math.ceil(hot_stats["max_n"] / hot_rows))
-    fractions = [i / ranges for i in range(1, ranges)]
-    splits = (
-        long.join(hot.select(*groups), groups, "left_semi")
-        .groupBy(*groups)
-        .agg(F.percentile_approx(v, fractions, accuracy).alias("_splits"))
-    )
-    split_bytes = hot_stats["groups"] * (ranges * 8 + 64)
-    if split_bytes <= BROADCAST_LIMIT_BYTES:
-        splits = F.broadcast(splits)
-    ranged = long.join(splits, groups, "left").withColumn(
-        "_range", F.coalesce(F.size(F.filter("_splits", lambda s: s <= v)), F.lit(0))
-    ).drop("_splits")
-    # Rows below each value range of a hot group, and the group's non-null count.
-    range_counts = (
-        ranged.join(hot.select(*groups), groups, "left_semi")
-        .groupBy(*groups, "_range")
-        .agg(F.count(v).alias("_in_range"))
-    )
-    below = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = range_counts.select(
-        *groups,
-        "_range",
-        F.coalesce(F.sum("_in_range").over(below), F.lit(0)).alias("_below"),
-        F.sum("_in_range").over(Window.partitionBy(*groups)).alias("_group_n"),
-    )
-    offset_bytes = hot_stats["groups"] * ranges * 64
-    if offset_bytes <= BROADCAST_LIMIT_BYTES:
-        offsets = F.broadcast(offsets)
-    w = Window.partitionBy(*groups, "_range").orderBy(v.asc_nulls_last())
-    whole = Window.partitionBy(*groups, "_range")
-    local = ranged.withColumns(
-        {
-            "_lo": F.rank().over(w),
-            "_hi": F.count(v).over(w),
-            "_range_n": F.count(v).over(whole),
-        }
+    keys = [*groups, "_range"]
+    # Stored, so that every later read sees the same ranges.
+    ranged = stored(df.repartitionByRange(*groups, order).withColumn("_range", F.spark_partition_id()), "ranges")
+    lower_ranges = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*groups)
+    # At most one row per group and range.
+    offsets = (
+        ranged.groupBy(*keys)
+        .agg(*[F.sum(c).alias(c) for c in counts])
+        .select(
+            *keys,
+            *[F.coalesce(F.sum(c).over(lower_ranges), F.lit(0)).alias(f"_{c}_lower") for c in counts],
+            *[F.sum(c).over(whole).alias(f"{c}_total") for c in counts],
+        )
     )
-    joined = local.join(offsets, [*groups, "_range"], "left")
-    below_n = F.coalesce(F.col("_below"), F.lit(0))
-    group_n = F.coalesce(F.col("_group_n"), F.col("_range_n"))
-    pct = (F.col("_lo") + F.col("_hi") + 2 * below_n) / (2.0 * group_n)
-    return joined.withColumn(out, F.when(v.isNotNull(), pct)).drop(
-        "_range", "_lo", "_hi", "_range_n", "_below", "_group_n"
+    inside = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return ranged.join(offsets, keys).select(
+        *df.columns,
+        *[(F.coalesce(F.sum(c).over(inside), F.lit(0)) + F.col(f"_{c}_lower")).alias(f"{c}_below") for c in counts],
+        *[f"{c}_total" for c in counts],
     )
 
 
-def _position(n: int, p: float) -> tuple[int, float]:
-    pos = (n - 1) * p
-    k = math.floor(pos)
-    return k, pos - k
+def value_ranks(long: DataFrame, groups: Sequence[str], value: str = "value") -> DataFrame:
+    """One row per group and distinct value: its rows ``n``, the rows below it and the group's rows.
 
+    Rows with a NULL value or group are left out.
+    """
+    keys = [*groups, value]
+    counts = long.dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    return with_running_totals(counts, groups, value, ["n"])
 
-def exact_quantiles(
-    long: DataFrame,
-    group: str,
-    probs: Sequence[float],
-    value: str = "value",
-    accuracy: int = 100_000,
-    exact_limit: int = EXACT_IN_ONE_TASK,
-    counts: dict | None = None,
+
+def average_rank_percentile(
+    long: DataFrame, groups: Sequence[str], value: str = "value", out: str = "percentile"
 ) -> DataFrame:
+    """Add ``out`` = average rank of ``value`` within its group / non-null count.
+
+    Ties share the mean of their positions; a NULL value or group gives NULL.
+    """
+    percentile = (2 * F.col("n_below") + F.col("n") + 1) / (2.0 * F.col("n_total"))
+    ranks = value_ranks(long, groups, value).select(*groups, value, percentile.alias(out))
+    return long.join(ranks, [*groups, value], "left").select(*long.columns, out)
+
+
+def exact_quantiles(long: DataFrame, group: str, probs: Sequence[float], value: str = "value") -> DataFrame:
     """Linearly interpolated quantiles of ``value`` per ``group`` (NULLs skipped).
 
     Returns one row per group with columns ``q0``, ``q1``, ... for ``probs``.
-    Only scalars (counts and interval bounds per group and probability) reach
-    the driver; the number of groups must be small (here, one per metric).
-    Groups of at most ``exact_limit`` values use one exact aggregate instead.
-    ``counts`` (non-null values per group), when known, saves the job that counts them.
     """
-    spark: SparkSession = long.sparkSession
-    v = F.col(value)
-    data = long.select(group, v.alias("_v")).where(F.col("_v").isNotNull())
-    if counts is None:
-        counts = {r[group]: r["n"] for r in data.groupBy(group).agg(F.count(F.lit(1)).alias("n")).collect()}
-    if max(counts.values(), default=0) <= exact_limit:
-        # Few enough values per group for Spark's exact percentile, which keeps
-        # each group's distinct values in one task.
-        exact = data.groupBy(group).agg(F.percentile("_v", list(probs)).alias("_q"))
-        return exact.select(group, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
-    eps = 2.0 / accuracy
-    edges = sorted({max(0.0, min(1.0, p + d)) for p in probs for d in (-eps, eps)})
-    sketch = (
-        data.groupBy(group)
-        .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", edges, accuracy).alias("edges"))
-        .collect()
-    )
-    plan = []
-    for row in sketch:
-        at = dict(zip(edges, row["edges"]))
-        for i, p in enumerate(probs):
-            k, frac = _position(row["n"], p)
-            lo = at[max(0.0, min(1.0, p - eps))]
-            hi = at[max(0.0, min(1.0, p + eps))]
-            plan.append((row[group], i, float(lo), float(hi), k, frac, row["n"]))
-
-    bracket_schema = T.StructType(
-        [
-            T.StructField(group, long.schema[group].dataType),
-            T.StructField("_p", T.IntegerType()),
-            T.StructField("_lo", T.DoubleType()),
-            T.StructField("_hi", T.DoubleType()),
-            T.StructField("_k", T.LongType()),
-            T.StructField("_frac", T.DoubleType()),
-            T.StructField("_n", T.LongType()),
+    ranks = value_ranks(long, [group], value)
+
+    def value_at(position):
+        return F.max(F.when((F.col("n_below") <= position) & (position < F.col("n_below") + F.col("n")), F.col(value)))
+
+    picks = []
+    for i, p in enumerate(probs):
+        position = (F.col("n_total") - 1) * F.lit(float(p))
+        picks += [
+            value_at(F.floor(position)).alias(f"_low{i}"),
+            value_at(F.ceil(position)).alias(f"_high{i}"),
+            F.max(position - F.floor(position)).alias(f"_part{i}"),
         ]
+    return ranks.groupBy(group).agg(*picks).select(
+        group,
+        *[
+            (F.col(f"_low{i}") + F.col(f"_part{i}") * (F.col(f"_high{i}") - F.col(f"_low{i}"))).alias(f"q{i}")
+            for i in range(len(probs))
+        ],
     )
-
-    def pick(brackets: list) -> dict:
-        # The bracket table has one row per group and probability: a fixed, tiny size.
-        table = F.broadcast(spark.createDataFrame(brackets, bracket_schema))
-        tagged = data.join(table, group)
-        counts = {
-            (r[group], r["_p"]): (r["below"], r["inside"])
-            for r in tagged.groupBy(group, "_p")
-            .agg(
-                F.count_if(F.col("_v") < F.col("_lo")).alias("below"),
-                F.count_if(F.col("_v").between(F.col("_lo"), F.col("_hi"))).alias("inside"),
-            )
-            .collect()
-        }
-        inside = tagged.where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-        w = Window.partitionBy(group, "_p").orderBy("_v")
-        below_tbl = F.broadcast(
-            spark.createDataFrame(
-                [(g, p, b) for (g, p), (b, _) in counts.items()],
-                T.StructType(
-                    [
-                        T.StructField(group, long.schema[group].dataType),
-                        T.StructField("_p", T.IntegerType()),
-                        T.StructField("_below", T.LongType()),
-                    ]
-                ),
-            )
-        )
-        ranked = (
-            inside.withColumn("_pos", F.row_number().over(w) - 1)
-            .join(below_tbl, [group, "_p"])
-            .withColumn("_pos", F.col("_pos") + F.col("_below"))
-            .where((F.col("_pos") == F.col("_k")) | (F.col("_pos") == F.col("_k") + 1))
-        )
-        found: dict = {}
-        for r in ranked.select(group, "_p", "_pos", "_k", "_v").collect():
-            slot = found.setdefault((r[group], r["_p"]), {})
-            slot[r["_pos"] - r["_k"]] = r["_v"]
-        return {"counts": counts, "found": found}
-
-    result = pick(plan)
-    retry = []
-    for b in plan:
-        key = (b[0], b[1])
-        got = result["found"].get(key, {})
-        need_next = b[4] + 1 < b[6]
-        if 0 not in got or (need_next and 1 not in got):
-            retry.append((b[0], b[1], -math.inf, math.inf, b[4], b[5], b[6]))
-    if retry:
-        again = pick(retry)
-        result["found"].update(again["found"])
-
-    out: dict = {}
-    for g, i, _, _, k, frac, n in plan:
-        got = result["found"][(g, i)]
-        low = got[0]
-        high = got.get(1, low)
-        out.setdefault(g, {})[i] = low + frac * (high - low) if frac else low
-    schema = T.StructType(
-        [T.StructField(group, long.schema[group].dataType)]
-        + [T.StructField(f"q{i}", T.DoubleType()) for i in range(len(probs))]
-    )
-    return spark.createDataFrame([(g, *[qs[i] for i in range(len(probs))]) for g, qs in out.items()], schema)

@@ -2,10 +2,10 @@
 
 Store statistics are a grouped aggregate (partial aggregation, so a large
 store costs no more than a small one) joined back by store. Percentile ranks
-run on a long (row, metric, value) table so all seven rankings share one
-shuffle and one sort; a store too big for one task is split into value ranges
-(see ``tillwatch.functions.ranking``). IQR fences are global scalars, applied
-as literals, so no join to a fence table is needed.
+are worked out for the distinct values of each store and metric, in value
+ranges (see ``tillwatch.functions.ranking``), and looked up by the rows. IQR
+fences are global scalars, applied as literals, so no join to a fence table is
+needed.
 """
 
 from __future__ import annotations
@@ -88,37 +88,23 @@ def _long_metrics(features: DataFrame, metrics: Sequence[str]) -> DataFrame:
     )
 
 
-def store_percentiles(
-    features: DataFrame,
-    metrics: Sequence[str],
-    settings: RiskSettings = DEFAULT,
-    hot_summary: tuple[int, int] | None = None,
-) -> DataFrame:
-    """Per employee-month, ``<metric>_percentile`` within the store for each metric.
-
-    Rows without a store get NULL.
-    """
-    long = _long_metrics(features, metrics).withColumn(
-        "value", F.when(F.col("store_id").isNotNull(), F.col("value"))
-    )
-    ranked = average_rank_percentile(
-        long, ["store_id", "metric"], hot_rows=settings.hot_group_rows, accuracy=10_000, hot_summary=hot_summary
-    )
+def store_percentiles(features: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """Per employee-month with a store, ``<metric>_percentile`` within the store for each metric."""
+    long = _long_metrics(features.where(F.col("store_id").isNotNull()), metrics)
     return (
-        ranked.groupBy(*KEYS)
+        average_rank_percentile(long, ["store_id", "metric"])
+        .groupBy(*KEYS)
         .pivot("metric", list(metrics))
         .agg(F.first("percentile"))
         .select(*KEYS, *[F.col(m).alias(f"{m}_percentile") for m in metrics])
     )
 
 
-def global_iqr_fences(
-    features: DataFrame, settings: RiskSettings = DEFAULT, counts: dict | None = None
-) -> DataFrame:
+def global_iqr_fences(features: DataFrame, settings: RiskSettings = DEFAULT) -> DataFrame:
     """Exact global quartiles (linear interpolation) and 1.5 IQR fences per metric."""
     metrics = present_metrics(features, settings)
     long = _long_metrics(features, metrics)
-    q = exact_quantiles(long, "metric", [0.25, 0.75], accuracy=settings.quantile_accuracy, counts=counts)
+    q = exact_quantiles(long, "metric", [0.25, 0.75])
     return _fences(q.select("metric", F.col("q0").alias("q1"), F.col("q1").alias("q3")), settings)
 
 
@@ -163,29 +149,13 @@ def processed_features(
     ranked_metrics = metrics + ([TIME_METRIC] if has_time else [])
     cols = [*KEYS, "store_id", *metrics] + ([TIME_METRIC] if has_time else [])
     slim = base.select(*cols)
-    # One pass measures, per metric, the non-null values (for the quartiles) and the
-    # stores too big for one ranking task.
-    summary = (
-        _long_metrics(slim, ranked_metrics)
-        .groupBy("store_id", "metric")
-        .agg(F.count("value").alias("_n"))
-        .groupBy("metric")
-        .agg(
-            F.sum("_n").alias("total"),
-            F.max(F.when(F.col("store_id").isNotNull(), F.col("_n"))).alias("max_n"),
-            F.count_if(F.col("store_id").isNotNull() & (F.col("_n") > settings.hot_group_rows)).alias("hot"),
-        )
-        .collect()
-    )
-    hot_summary = (sum(r["hot"] for r in summary), max((r["max_n"] or 0 for r in summary), default=0))
-    counts = {r["metric"]: r["total"] for r in summary if r["metric"] in metrics}
     zs = with_peer_zscores(slim, settings)
-    pcts = store_percentiles(slim, ranked_metrics, settings, hot_summary=hot_summary)
+    pcts = store_percentiles(slim, ranked_metrics)
     out = zs.join(pcts, KEYS, "left")
 
     fence_rows = {
         r["metric"]: (r["lower_fence"], r["upper_fence"])
-        for r in (fences if fences is not None else global_iqr_fences(slim, settings, counts)).collect()
+        for r in (fences if fences is not None else global_iqr_fences(slim, settings)).collect()
     }
     flags = {}
     for m in metrics:

@@ -6,7 +6,7 @@ inside whole-stage code generation with no extra shuffle beyond the joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import band, cap_at, first_max_label
@@ -140,9 +140,53 @@ def store_risk_band_counts(risk: DataFrame) -> DataFrame:
     )
 
 
-def terminal_high_risk_employee_ratio(lines_by_terminal: DataFrame, employee_risk_rows: DataFrame) -> DataFrame:
+def risk_trend(risk: DataFrame) -> DataFrame:
+    """Change of each employee's score and band since its previous observed month.
+
+    ``rising`` marks the third rise in a row. Changes below 0.000001 count as none.
+    """
+    months = Window.partitionBy("employee_id").orderBy("year_month")
+    change = F.col("risk_score") - F.lag("risk_score").over(months)
+    level = F.when(F.col("risk_flag").isNotNull(), F.array_position(F.array(*map(F.lit, BANDS)), F.col("risk_flag")))
+    changes = risk.select(
+        *KEYS,
+        "risk_score",
+        "risk_flag",
+        F.when(F.abs(change) < 1e-6, F.lit(0.0)).otherwise(change).alias("score_change"),
+        (level - F.lag(level).over(months)).cast("int").alias("band_change"),
+    )
+    rises = [F.lag("score_change", back).over(months) > 0 for back in (1, 2)]
+    return changes.withColumn("rising", F.coalesce((F.col("score_change") > 0) & rises[0] & rises[1], F.lit(False)))
+
+
+def riskiest(risk: DataFrame, who: str, name: str, alert: float) -> DataFrame:
+    """Per store and month: rows, alerts, and the highest score with its holder.
+
+    Scores within 0.000001 of the highest tie; the lowest id wins.
+    """
+    groups = ["store_id", "year_month"]
+    top = risk.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias(f"{name}s"),
+        F.count_if(F.col("risk_score") >= alert).alias(f"{name}_alerts"),
+        F.max("risk_score").alias(f"top_{name}_score"),
+    )
+    holder = (
+        risk.select(*groups, who, "risk_score")
+        .join(top, groups)
+        .where(F.col("risk_score") >= F.col(f"top_{name}_score") - 1e-6)
+        .groupBy(*groups)
+        .agg(F.min(who).alias(f"top_{name}_id"))
+    )
+    return top.join(holder, groups)
+
+
+def terminal_high_risk_employee_ratio(
+    lines_by_terminal: DataFrame, employee_risk_rows: DataFrame, any_month: bool = False
+) -> DataFrame:
     """Per terminal, store and month: share of the distinct employees working it whose month is High.
 
+    With ``any_month`` an employee counts who is High in any month.
+
     ``lines_by_terminal`` holds de-duplicated dated lines with pos_terminal_id,
     store_id, employee_id and year_month. Lines without an employee do not count.
     """
@@ -151,9 +195,10 @@ def terminal_high_risk_employee_ratio(lines_by_terminal: DataFrame, employee_ris
         .select("pos_terminal_id", "store_id", "year_month", "employee_id")
         .distinct()
     )
-    flags = employee_risk_rows.select(*KEYS, (F.col("risk_flag") == "High").alias("_high"))
+    on = ["employee_id"] if any_month else KEYS
+    flags = employee_risk_rows.groupBy(*on).agg(F.bool_or(F.col("risk_flag") == "High").alias("_high"))
     return (
-        staff.join(flags, KEYS, "left")
+        staff.join(flags, on, "left")
         .groupBy("pos_terminal_id", "store_id", "year_month")
         .agg(
             F.count(F.lit(1)).alias("employees"),

@@ -9,12 +9,14 @@ session's shared checkpoint folder instead of being recomputed.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators import clustering, evaluation, features, patterns, peers, scoring
+from tillwatch.operators import clustering, evaluation, evidence, features, patterns, peers, scoring
 from tillwatch.plans.workspace import fresh_path, materialize, stored
-from tillwatch.settings import DEFAULT, MONTHLY_MEASURES, RiskSettings
+from tillwatch.settings import DEFAULT, HUNDRED_SCALE, MONTHLY_MEASURES, RiskSettings
 from tillwatch.sources import diagnostics, sinks
 from tillwatch.sources.readers import load_inputs, read_input, read_optional_input, table_path
 
@@ -91,15 +93,15 @@ def peer_percentile_ranks(spark: SparkSession, data_dir: str, settings: RiskSett
     """Each employee-month's metrics ranked within its store, in (0, 1]."""
     feats = _features(spark, data_dir, settings)
     metrics = peers.present_metrics(feats, settings)
-    pct = peers.store_percentiles(feats, metrics, settings)
-    return feats.select(*KEYS, "store_id").join(pct, KEYS).select(*KEYS, "store_id", *[f"{m}_percentile" for m in metrics])
+    pct = peers.store_percentiles(feats, metrics)
+    return feats.select(*KEYS, "store_id").join(pct, KEYS, "left").select(*KEYS, "store_id", *[f"{m}_percentile" for m in metrics])
 
 
 def time_anomaly_scores(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
     """Late-night share ranked within the store."""
     feats = _features(spark, data_dir, settings)
-    pct = peers.store_percentiles(feats, [peers.TIME_METRIC], settings)
-    return feats.select(*KEYS, "store_id").join(pct, KEYS).select(
+    pct = peers.store_percentiles(feats, [peers.TIME_METRIC])
+    return feats.select(*KEYS, "store_id").join(pct, KEYS, "left").select(
         *KEYS, "store_id", F.col(f"{peers.TIME_METRIC}_percentile").alias("time_anomaly")
     )
 
@@ -277,6 +279,31 @@ def terminal_high_risk_employee_ratio(
     return scoring.terminal_high_risk_employee_ratio(staffed, risk)
 
 
+def terminal_risk_with_employee_share(
+    spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT, out_path: str | None = None
+) -> DataFrame:
+    """Terminal-month scores from 0 to 100 that count the share of high-risk staff; written, then read back."""
+    lines = read_input(spark, data_dir, "pos_transactions")
+    share = scoring.terminal_high_risk_employee_ratio(
+        features.terminal_staff(lines), _fallback_risk(spark, data_dir, settings), any_month=True
+    )
+    risk = scoring.terminal_risk(features.terminal_monthly_features(lines), replace(settings, **HUNDRED_SCALE), share)
+    path = out_path or fresh_path(spark, "pos_risk_with_share")
+    sinks.write_table(risk, path)
+    return sinks.read_back(spark, path, risk)
+
+
+def employee_risk_trend(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
+    """Each employee's change of score and band from month to month, and who rises three times running."""
+    return scoring.risk_trend(_fallback_risk(spark, data_dir, settings))
+
+
+def outlier_evidence_lines(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
+    """The sale lines behind every behaviour rate far above its store's."""
+    lines = read_input(spark, data_dir, "pos_transactions")
+    return evidence.outlier_evidence_lines(zscore_outlier_flags(spark, data_dir, settings), lines, settings)
+
+
 # ---- evaluation -----------------------------------------------------------------------------
 
 

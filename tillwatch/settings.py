@@ -63,17 +63,15 @@ class RiskSettings:
     # Terminal score: weights of refund, void, override rates and high-risk employee share.
     terminal_weights: tuple[float, float, float, float] = (20.0, 20.0, 20.0, 40.0)
     terminal_scale: float = 100.0
-    # Terminal bands are closed above at this value; higher scores get no band.
-    terminal_band_top: float = 100.0
+    # Terminal bands are closed above at this value; higher scores get no band. None leaves the top open.
+    terminal_band_top: float | None = 100.0
     # Feed the share of High employees per till-month into the terminal score (else it counts 0).
     terminal_uses_employee_share: bool = False
     target_recall: float = 0.75
     target_fpr: float = 0.10
     top_patterns: int = 5
-    # Groups above this many rows are split into value ranges before ranking.
-    hot_group_rows: int = 2_000_000
-    # Relative rank accuracy used to bracket exact quantiles.
-    quantile_accuracy: int = 100_000
 
 
 DEFAULT = RiskSettings()
+# Terminal scores from 0 to 100, all of them with a band.
+HUNDRED_SCALE = {"terminal_scale": 1.0, "terminal_band_top": None}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from tillwatch.sources.schemas import INPUT_TABLES, REQUIRED_COLUMNS
+from tillwatch.sources.schemas import FEATURE_TABLES, INPUT_TABLES, REQUIRED_COLUMNS
 
 # Text that a CSV export uses for a missing value; read as NULL.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "#N/A", "-NaN", "-nan", "<NA>")
@@ -80,7 +80,7 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
 
 def read_input(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read a required input table; fail clearly if it is missing."""
-    schema, _ = INPUT_TABLES[name]
+    schema, _ = (INPUT_TABLES | FEATURE_TABLES)[name]
     try:
         df = read_table(spark, table_path(data_dir, name, fmt), schema, fmt)
     except AnalysisException as exc:
@@ -95,7 +95,7 @@ def read_optional_input(
     spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet"
 ) -> DataFrame | None:
     """Read an optional table; an absent or unreadable one gives None."""
-    schema, _ = INPUT_TABLES[name]
+    schema, _ = (INPUT_TABLES | FEATURE_TABLES)[name]
     try:
         df = read_table(spark, table_path(data_dir, name, fmt), schema, fmt)
     except AnalysisException:

@@ -66,6 +66,28 @@ ANOMALY_EMPLOYEES = T.StructType(
     ]
 )
 
+def _columns(names: str, kind: T.DataType) -> list[T.StructField]:
+    return [T.StructField(name, kind) for name in names.split()]
+
+
+FEATURES_EMPLOYEE_MONTHLY = T.StructType(
+    [
+        T.StructField("employee_id", T.LongType()),
+        T.StructField("year_month", T.StringType()),
+        *_columns("store_id transaction_count high_discount_cash_count refund_no_receipt_count", T.LongType()),
+        *_columns("refund_rate void_rate override_rate avg_discount_pct cash_rate no_receipt_refund_rate late_night_txn_pct", T.DoubleType()),
+    ]
+)
+
+FEATURES_POS_MONTHLY = T.StructType(
+    [
+        T.StructField("pos_terminal_id", T.LongType()),
+        T.StructField("year_month", T.StringType()),
+        *_columns("store_id transaction_count", T.LongType()),
+        *_columns("refund_rate void_rate override_rate high_risk_employee_ratio", T.DoubleType()),
+    ]
+)
+
 # Table name -> (declared schema, required for a scoring run).
 INPUT_TABLES = {
     "pos_transactions": (POS_TRANSACTIONS, True),
@@ -74,10 +96,20 @@ INPUT_TABLES = {
     "anomaly_employees": (ANOMALY_EMPLOYEES, False),
 }
 
+# The same for a scoring run on monthly features that are already stored.
+FEATURE_TABLES = {
+    "features_employee_monthly": (FEATURES_EMPLOYEE_MONTHLY, True),
+    "features_pos_monthly": (FEATURES_POS_MONTHLY, True),
+    "franchise_cases": (ANOMALY_EMPLOYEES, False),
+}
+
 # Columns a table must have for the jobs to run at all.
 REQUIRED_COLUMNS = {
     "pos_transactions": ("employee_id", "transaction_timestamp"),
     "employee_master": ("employee_id", "store_id"),
     "store_master": ("store_id",),
     "anomaly_employees": ("employee_id", "ground_truth"),
+    "features_employee_monthly": ("employee_id", "year_month", "store_id"),
+    "features_pos_monthly": ("pos_terminal_id", "year_month", "store_id"),
+    "franchise_cases": ("employee_id", "ground_truth"),
 }
