@@ -32,13 +32,17 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillwatch.llm.batches import WordIds
-from tillwatch.llm.words import BASE, SPACE_BYTES, find_words, pieces
+from tillwatch.llm.words import BASE, SPACE_BYTES, cut_texts, find_words, pieces
 from tillwatch.plans.workspace import fresh_path
 
 SHARD_TOKENS = 1 << 20
 #: A pair is replaced if it occurs at least so often in its shard, for so many rounds.
 LEAST_COUNT, ROUNDS = 64, 4
 SLOT_BITS = 20
+#: No apostrophe, as in "it's", and none of the marks of special tokens, as in "<|endoftext|>".
+MARKS = b'.,;:!?$#*%&()"/-'
+MARK_BYTES = np.isin(np.arange(256), list(MARKS))
+LETTER_BYTES = np.isin(np.arange(256) | 32, np.arange(ord("a"), ord("z") + 1)) & (np.arange(256) < 128)
 SHARD = "part int, shard int, first_symbol int, rules binary, expansions binary, symbols binary, doc_ids array<bigint>, ends array<int>, tokens array<int>"
 
 
@@ -100,19 +104,19 @@ def expand(symbols: np.ndarray, rules: np.ndarray, first_symbol: int) -> np.ndar
 
 @lru_cache(maxsize=2)
 def encoder_of(path: str) -> tuple[WordIds, int]:
-    """Ids by distinct words, which the vocabulary never joins across ASCII white space; and the number of ids."""
+    """Ids by distinct parts of words, which the vocabulary never joins (see `encode_texts`); and the number of ids."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
     tokenizer = Tokenizer.from_file(path)
     between, text = next((i, t.content) for i, t in tokenizer.get_added_tokens_decoder().items() if t.special)
 
-    def encode(words: list[bytes]) -> Iterator[np.ndarray]:
+    def encode(words: list[bytes]) -> Iterator[list[int]]:
         """Many words at once, with a special token between them."""
         for at in range(0, len(words), 4096):
             some = [w.decode() for w in words[at : at + 4096]]
-            ids = np.array(tokenizer.encode_batch_fast([text.join(some)], add_special_tokens=False)[0].ids)
-            cuts = np.flatnonzero(ids == between)
+            ids = tokenizer.encode_batch_fast([text.join(some)], add_special_tokens=False)[0].ids
+            cuts = np.flatnonzero(np.array(ids) == between).tolist()
             if len(cuts) == len(some) - 1:
-                yield from (ids[a:b] for a, b in zip([0, *(cuts + 1)], [*cuts, len(ids)]))
+                yield from (ids[a:b] for a, b in zip([0, *(c + 1 for c in cuts)], [*cuts, len(ids)]))
             else:  # a word has the special token's text in it
                 yield from (e.ids for e in tokenizer.encode_batch(some, add_special_tokens=False))
 
@@ -120,10 +124,18 @@ def encoder_of(path: str) -> tuple[WordIds, int]:
 
 
 def encode_texts(encoder: WordIds, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of the texts of a piece in a row, and how many each has."""
+    """The ids of the texts of a piece in a row, and how many each has.
+
+    The vocabulary splits texts at ASCII white space, and where an ASCII letter meets one of MARKS.
+    """
+    solid = ~SPACE_BYTES[data]
     words = find_words(data, bounds)
-    meet = np.concatenate([[0], np.cumsum(words.ends - words.starts)])
-    return encoder(data[~SPACE_BYTES[data]], meet, words.first)
+    word_ends = np.concatenate([[0], np.cumsum(words.ends - words.starts)])
+    data = data[solid]
+    letter, mark = LETTER_BYTES[data], MARK_BYTES[data]
+    cuts = np.flatnonzero(letter[:-1] & mark[1:] | mark[:-1] & letter[1:]) + 1
+    meet, first = cut_texts(np.concatenate([word_ends, cuts]), word_ends[words.first])
+    return encoder(data, meet, first)
 
 
 def write_shards(docs: DataFrame, vocabulary: str, path: str, end_id: int = 1) -> None:
