@@ -4,11 +4,12 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillwatch.plans import jobs
 from tillwatch.sources.readers import read_table
 from tillwatch.sources.schemas import EMPLOYEE_MASTER
-from tillwatch.sources.sinks import upsert, write_table
+from tillwatch.sources.sinks import compact, latest_rows, next_batch, write_batch, write_table
 
 
 def test_a_replaced_input_gives_a_new_result(spark, data_root, tmp_path):
@@ -40,9 +41,30 @@ def test_csv_keeps_quotes_breaks_and_large_ids(spark, tmp_path):
 
 
 def test_an_unreadable_table_is_not_overwritten(spark, tmp_path):
-    path = tmp_path / "table"
-    path.mkdir()
-    (path / "part-0.parquet").write_text("made up: no parquet")
+    part = tmp_path / "merge_batch=0" / "part-0.parquet"
+    part.parent.mkdir()
+    part.write_text("made up: no parquet")
+    write_batch(spark.createDataFrame([(1, 1)], "id long, total int"), str(tmp_path), 1)
     with pytest.raises(Exception):
-        upsert(spark.createDataFrame([(1, 1)], "id long, bucket int"), str(path), ["id"], "bucket")
-    assert (path / "part-0.parquet").read_text() == "made up: no parquet"
+        latest_rows(spark, str(tmp_path), ["id"]).collect()
+    assert part.read_text() == "made up: no parquet"
+
+
+def test_a_batch_that_stops_half_way_loses_nothing(spark, tmp_path):
+    table, schema = str(tmp_path / "table"), "id long, total int"
+
+    def rows(path=table):
+        return sorted(map(tuple, latest_rows(spark, path, ["id"]).collect()))
+
+    write_batch(spark.createDataFrame([(1, 1), (2, 2), (3, 3)], schema), table, 0)
+    second = spark.createDataFrame([(2, 20), (3, 30), (4, 40)], schema)
+    with pytest.raises(Exception):
+        write_batch(second.withColumn("total", F.when(F.col("id") < 4, F.col("total")).otherwise(F.raise_error(F.lit("made-up fault")).cast("int"))), table, 1)
+    assert rows() == [(1, 1), (2, 2), (3, 3)]
+    write_batch(second.where("id = 2"), table, 1)  # a commit that stopped after one file
+    assert rows() == [(1, 1), (2, 20), (3, 3)]
+    write_batch(second, table, 1)
+    assert rows() == [(1, 1), (2, 20), (3, 30), (4, 40)]
+    compact(spark, table, str(tmp_path / "compacted"), ["id"])
+    assert rows(str(tmp_path / "compacted")) == rows() and next_batch(spark, str(tmp_path / "compacted")) == 2
+    assert spark.read.parquet(str(tmp_path / "compacted")).count() == 4

@@ -4,6 +4,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tests.rows import employees_df, line, lines_df
 from tillwatch.operators import patterns
@@ -55,7 +56,8 @@ def test_written_tables_round_trip(spark):
     for fmt in ("parquet", "csv"):
         path = os.path.join(folder, fmt)
         sinks.write_table(df, path, fmt)
-        sinks.write_table(df, path, fmt)   # overwrite replaces, never appends
+        with pytest.raises(AnalysisException):  # what is there is neither replaced nor added to
+            sinks.write_table(df.limit(0), path, fmt)
         back = sinks.read_back(spark, path, df, fmt)
         assert sorted(back.collect()) == sorted(df.collect())
 

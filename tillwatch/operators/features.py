@@ -158,6 +158,25 @@ def employee_monthly_totals(lines: DataFrame, settings: RiskSettings = DEFAULT)
     return flagged.groupBy("employee_id", "year_month").agg(*monthly_measure_aggregates())
 
 
+def monthly_work(lines: DataFrame, settings: RiskSettings = DEFAULT) -> DataFrame:
+    """The twelve measures per employee, till, store (of the line) and month; copies count once.
+
+    Monthly totals of employees and of tills can be summed from it, so a job that needs both reads
+    and de-duplicates the sale lines once. Undated lines are left out; an employee may be null.
+    """
+    place = ["pos_terminal_id", "store_id"]
+    dated = lines.select(*_LINE_INPUTS, *place).where(F.col("transaction_timestamp").isNotNull())
+    numeric = with_line_flags(dated, settings).select(*LINE_KEY, *_NUMERIC_LINE_COLUMNS, *place)
+    flagged = distinct_lines(numeric).withColumn("year_month", month_of())
+    return flagged.groupBy("employee_id", *place, "year_month").agg(*monthly_measure_aggregates())
+
+
+def employee_totals_of_work(work: DataFrame) -> DataFrame:
+    """What ``employee_monthly_totals`` gives, from ``monthly_work``."""
+    known = work.where(F.col("employee_id").isNotNull())
+    return known.groupBy("employee_id", "year_month").agg(*[F.sum(m).alias(m) for m in MONTHLY_MEASURES])
+
+
 def monthly_rates(totals: DataFrame) -> DataFrame:
     """Append the eleven rates and averages derived from the monthly totals."""
     n = F.col("transaction_count").cast("double")
@@ -211,8 +230,14 @@ def employee_monthly_features(
     lines: DataFrame, employees: DataFrame, stores: DataFrame, settings: RiskSettings = DEFAULT
 ) -> DataFrame:
     """The employee-month feature table: totals, rates, rolling sums, master attributes."""
-    monthly = rolling_sums(monthly_rates(employee_monthly_totals(lines, settings)), settings)
-    return enrich_with_masters(monthly, employees, stores)
+    return employee_features_of_totals(employee_monthly_totals(lines, settings), employees, stores, settings)
+
+
+def employee_features_of_totals(
+    totals: DataFrame, employees: DataFrame, stores: DataFrame, settings: RiskSettings = DEFAULT
+) -> DataFrame:
+    """The employee-month feature table from the monthly totals."""
+    return enrich_with_masters(rolling_sums(monthly_rates(totals), settings), employees, stores)
 
 
 def terminal_staff(lines: DataFrame) -> DataFrame:
@@ -253,6 +278,17 @@ def terminal_monthly_features(lines: DataFrame) -> DataFrame:
             F.coalesce(F.sum("final_price"), F.lit(0.0)).alias("total_final_price"),
         )
     )
+    return _terminal_rates(totals)
+
+
+def terminal_features_of_work(work: DataFrame) -> DataFrame:
+    """What ``terminal_monthly_features`` gives, from ``monthly_work``."""
+    measures = ["transaction_count", "refund_count", "void_count", "override_count", "total_final_price"]
+    totals = work.groupBy("pos_terminal_id", "store_id", "year_month").agg(*[F.sum(m).alias(m) for m in measures])
+    return _terminal_rates(totals)
+
+
+def _terminal_rates(totals: DataFrame) -> DataFrame:
     n = F.col("transaction_count").cast("double")
     return totals.withColumns(
         {

@@ -57,7 +57,7 @@ def build_employee_features(spark: SparkSession, data_dir: str, settings: RiskSe
 def employee_monthly_features(
     spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT, out_path: str | None = None
 ) -> DataFrame:
-    """Build the employee-month feature table, write it (replacing any earlier one), read it back."""
+    """Build the employee-month feature table, write it to a new path, read it back."""
     table = build_employee_features(spark, data_dir, settings)
     path = out_path or fresh_path(spark, "features_employee_monthly")
     sinks.write_table(table, path)
@@ -404,7 +404,7 @@ def optional_labels_source(spark: SparkSession, data_dir: str, settings: RiskSet
 def employee_risk_csv(
     spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT, out_path: str | None = None
 ) -> DataFrame:
-    """Employee risk written as CSV with a header (replacing any earlier file), read back typed."""
+    """Employee risk written as CSV with a header to a new path, read back typed."""
     risk = _fallback_risk(spark, data_dir, settings)
     path = out_path or fresh_path(spark, "employee_risk_csv")
     sinks.write_table(risk, path, "csv")

@@ -1,16 +1,18 @@
 """Merge late-arriving sale lines into an existing employee feature table.
 
-The table is stored partitioned by a hash bucket of the employee, so a merge
-reads and rewrites only the buckets of employees that have new lines. For
-those employees the touched months are re-aggregated from their lines (known
-and new together, so a copy that arrives late still counts once), their other
+A merge adds one batch with the rows of employees that have new lines, and
+readers take the newest row of each (employee_id, year_month). For those
+employees the touched months are re-aggregated from their lines (known and
+new together, so a copy that arrives late still counts once), their other
 months keep their stored totals, and rates and rolling sums are restated over
-all of their months. Rows are replaced by (employee_id, year_month); merging
-the same lines again gives the same table.
+all of their months. Merging the same lines again gives the same table, also
+after a merge that stopped half-way.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,18 +21,11 @@ from tillwatch.settings import DEFAULT, RiskSettings
 from tillwatch.sources import sinks
 
 KEYS = ["employee_id", "year_month"]
-BUCKET = "employee_bucket"
-# Hash buckets of the stored table; a merge rewrites only the buckets it touches.
-EMPLOYEE_BUCKETS = 256
-
-
-def _with_bucket(df: DataFrame) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64("employee_id"), F.lit(EMPLOYEE_BUCKETS)))
 
 
 def read_feature_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored feature table without its bucket column."""
-    return spark.read.parquet(table_path).drop(BUCKET)
+    """The stored feature table, each employee-month once."""
+    return sinks.latest_rows(spark, table_path, KEYS)
 
 
 def write_initial_features(
@@ -41,10 +36,10 @@ def write_initial_features(
     stores: DataFrame,
     settings: RiskSettings = DEFAULT,
 ) -> DataFrame:
-    """Build the feature table from ``lines`` and write it, replacing any earlier table."""
+    """Build the feature table from ``lines`` and write it to a new path."""
     table = features.employee_monthly_features(lines, employees, stores, settings)
-    sinks.write_table(_with_bucket(table), table_path, partition_by=[BUCKET])
-    return read_feature_table(spark, table_path).select(*table.columns)
+    sinks.write_table(table, os.path.join(table_path, f"{sinks.BATCH}=0"))
+    return read_feature_table(spark, table_path)
 
 
 def merge_late_lines(
@@ -56,7 +51,7 @@ def merge_late_lines(
     stores: DataFrame,
     settings: RiskSettings = DEFAULT,
 ) -> DataFrame:
-    """Merge ``new_lines`` into the stored feature table in place; returns the table.
+    """Merge ``new_lines`` into the stored feature table; returns the table.
 
     ``known_lines`` are the lines the table was built from; only those of the
     touched employee-months are read.
@@ -81,5 +76,5 @@ def merge_late_lines(
         features.monthly_rates(old_totals.unionByName(new_totals.select(*total_cols))), settings
     )
     restated = features.enrich_with_masters(restated, employees, stores).select(*columns)
-    sinks.upsert(_with_bucket(restated), table_path, KEYS, BUCKET)
-    return read_feature_table(spark, table_path).select(*columns)
+    sinks.write_batch(restated, table_path, sinks.next_batch(spark, table_path))
+    return read_feature_table(spark, table_path)

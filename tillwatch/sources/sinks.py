@@ -1,26 +1,26 @@
-"""Writers for the output tables. Each replaces any earlier version at its path."""
+"""Writers for the output tables. None replaces or removes what is at its path already."""
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.plans.workspace import materialize
 from tillwatch.sources.readers import CSV
 
+# The folders of a table that grows by batches.
+BATCH = "merge_batch"
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
-    """Write a table, overwriting. CSV gets a header row."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+
+def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write a table to a new path; one that exists is refused. CSV gets a header row."""
     if fmt == "csv":
         # Keep spaces around text: ' Cash' and 'Cash' are different tenders.
-        writer.options(**CSV).csv(path)
+        df.write.options(**CSV).csv(path)
     else:
-        writer.format(fmt).save(path)
+        df.write.format(fmt).save(path)
 
 
 def read_back(spark: SparkSession, path: str, like: DataFrame, fmt: str = "parquet") -> DataFrame:
@@ -31,37 +31,33 @@ def read_back(spark: SparkSession, path: str, like: DataFrame, fmt: str = "parqu
 
 
 def write_json_report(df: DataFrame, path: str) -> None:
-    """One JSON object per line (per store for the pattern report), overwriting."""
-    df.write.mode("overwrite").json(path)
+    """One JSON object per line (per store for the pattern report), to a new path."""
+    df.write.json(path)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether anything lies at the path; a table that is there but can't be read must not pass for a new one."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+def write_batch(batch: DataFrame, table_path: str, number: int) -> None:
+    """Add new and changed rows to a table that ``latest_rows`` reads; a higher number is newer.
 
+    Rows already there are never touched, so a stop in mid-write loses nothing. A batch that is
+    written again after one gives the same rows as before, of which one counts.
+    """
+    batch.write.mode("append").parquet(os.path.join(table_path, f"{BATCH}={number}"))
 
-def upsert(batch: DataFrame, table_path: str, keys: Sequence[str], partition_col: str) -> None:
-    """Replace the rows of ``batch``'s keys in a partitioned parquet table, adding new keys.
 
-    Only partitions that ``batch`` touches are read and rewritten (dynamic
-    partition overwrite). The merged rows are materialised first, since a path
-    cannot be read and overwritten by the same job.
-    """
-    spark = batch.sparkSession
-    changed = batch.withColumn(partition_col, F.col(partition_col))
-    if _table_exists(spark, table_path):
-        current = spark.read.parquet(table_path)
-        touched = changed.select(partition_col).distinct()
-        kept = current.join(touched, partition_col, "left_semi").join(
-            changed.select(*keys), list(keys), "left_anti"
-        )
-        merged = materialize(kept.unionByName(changed))
-    else:
-        merged = changed
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(table_path)
-    )
+def next_batch(spark: SparkSession, table_path: str) -> int:
+    """A number above those of all batches in the table."""
+    return spark.read.parquet(table_path).agg(F.max(BATCH)).first()[0] + 1
+
+
+def latest_rows(spark: SparkSession, table_path: str, keys: Sequence[str]) -> DataFrame:
+    """The newest row of each key in a table written by ``write_batch``."""
+    table = spark.read.parquet(table_path)
+    columns = [c for c in table.columns if c != BATCH]
+    newest = table.groupBy(*keys).agg(F.max_by(F.struct(*columns), BATCH).alias("newest"))
+    return newest.select("newest.*")
+
+
+def compact(spark: SparkSession, table_path: str, new_path: str, keys: Sequence[str]) -> None:
+    """Write the newest rows as the first batch of a new table, to go on there once batches have piled up."""
+    latest = latest_rows(spark, table_path, keys)
+    latest.write.parquet(os.path.join(new_path, f"{BATCH}={next_batch(spark, table_path) - 1}"))

@@ -5,10 +5,10 @@ declared schema. Re-sent copies are dropped by a streaming de-duplication on
 the line key with no watermark, because a copy may arrive any time later and
 must still count once; its state holds one entry per distinct line key (kept
 in the state store under the checkpoint, RocksDB where configured). Totals are
-a streaming aggregate in update mode; each micro-batch upserts the changed
-rows into a table partitioned so that only touched partitions are rewritten.
-Progress lives in the checkpoint folder, so a stopped query restarts where it
-left off; replaying a batch rewrites the same values, so nothing counts twice.
+a streaming aggregate in update mode; each micro-batch adds the changed rows
+to a table whose readers take the newest row of each key. Progress lives in
+the checkpoint folder, so a stopped query restarts where it left off; a batch
+that is replayed writes the same values again, so nothing counts twice.
 """
 
 from __future__ import annotations
@@ -21,13 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.operators.features import LINE_KEY, monthly_measure_aggregates, with_line_flags
 from tillwatch.settings import DEFAULT, RiskSettings
-from tillwatch.sources.sinks import upsert
+from tillwatch.sources.sinks import latest_rows, write_batch
 from tillwatch.sources.schemas import POS_TRANSACTIONS
 
-# Number of hash buckets of an employee-keyed table; an update rewrites only its buckets.
-EMPLOYEE_BUCKETS = 64
-
-
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -79,16 +75,12 @@ def start_monthly_totals(
     settings: RiskSettings = DEFAULT,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Run the monthly totals stream, upserting into a table partitioned by month."""
-
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        upsert(batch, table_path, ["employee_id", "year_month"], "year_month")
-
+    """Run the monthly totals stream into a table that ``read_totals_table`` reads."""
     writer = (
         streaming_monthly_totals(lines, settings)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(write)
+        .foreachBatch(lambda batch, number: write_batch(batch, table_path, number))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -98,23 +90,18 @@ def start_monthly_totals(
 def start_refund_no_receipt_counts(
     lines: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Run the refund-without-receipt count stream, upserting by employee."""
-
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        bucketed = batch.withColumn("bucket", F.pmod(F.xxhash64("employee_id"), F.lit(EMPLOYEE_BUCKETS)))
-        upsert(bucketed, table_path, ["employee_id"], "bucket")
-
+    """Run the refund-without-receipt count stream into a table that ``read_totals_table`` reads."""
     writer = (
         streaming_refund_no_receipt_counts(lines)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(write)
+        .foreachBatch(lambda batch, number: write_batch(batch, table_path, number))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def read_totals_table(spark: SparkSession, table_path: str, columns: Sequence[str]) -> DataFrame:
-    """The upserted table with its columns in the given order (partition column last on disk)."""
-    return spark.read.parquet(table_path).select(*columns)
+def read_totals_table(spark: SparkSession, table_path: str, keys: Sequence[str]) -> DataFrame:
+    """The current totals, each key once."""
+    return latest_rows(spark, table_path, keys)
