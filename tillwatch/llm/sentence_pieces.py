@@ -25,7 +25,8 @@ from tillwatch.llm.words import cut_texts, pieces
 
 #: SentencePiece writes a space as this letter, and one more before the text.
 MARK = "▁"
-KEPT_PAIRS = 1_000_000
+#: A task remembers so many pairs of pieces and words at most, to bound its memory.
+KEPT_PAIRS, KEPT_WORDS = 1_000_000, 500_000
 
 
 class Pieces:
@@ -46,7 +47,7 @@ class Pieces:
         self.lengths = np.array([*map(len, as_bytes)])
         self.starts, self.spelled = np.cumsum(self.lengths) - self.lengths, np.frombuffer(b"".join(as_bytes), np.uint8)
         self.beside: dict[tuple[str, str], bool] = {}
-        self.encoder = WordIds(lambda words: self.encode_sorted([w.decode().replace(" ", MARK) for w in words]))
+        self.encoder = WordIds(lambda words: self.encode_sorted([w.decode().replace(" ", MARK) for w in words]), KEPT_WORDS)
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids in a row, and how many each text has; each text begins with a space of its own."""
