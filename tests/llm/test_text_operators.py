@@ -160,6 +160,17 @@ def test_personal_data_beside_other_numbers(spark):
     assert got[3].spans == got[4].spans == ""
 
 
+def test_rare_kinds_of_personal_data_are_learned_beside_a_common_one(spark):
+    # Invented numbers and addresses.
+    logs = [f"from 10.{i >> 16}.{i >> 8 & 255}.{i & 255} ok" for i in range(60_000)]
+    rare = [f"+1 ({i}) 555-40{i % 90 + 10} is mine" for i in range(200, 220)] + ["card 4111111111111111 paid", "5555555555554444"]
+    told = ["call +1 (826) 555-4081 10.20.30.40 now", *rare, *logs]
+    docs = spark.createDataFrame(list(enumerate(told)), "doc_id long, text string")
+    field = personal_data.train(docs)
+    assert personal_data.find_spans(told[0], field)[1] == [("phone", 5, 22), ("ip", 23, 34)]
+    assert personal_data.find_spans("4539578763621486 12", field)[1] == [("card", 0, 16)]
+
+
 def test_toxicity_learns_shared_words(spark):
     # Made-up words stand for insults here.
     rng = random.Random(1)

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
@@ -33,6 +33,7 @@ WORD = re.compile(r"[^\s]+")
 UNIT = re.compile(r"[0-9]+|[^\W\d_]+|.", re.DOTALL)
 #: The longest entity, in units; the longest stretch that is learned from, in letters.
 MOST_UNITS, MOST_LETTERS = 24, 200
+#: At most so many stretches of each kind are learned from, so that a rare kind is learned beside a very common one.
 SAMPLE, ROUNDS, RATE = 600, 6, 0.5
 
 Span = tuple[str, int, int]
@@ -163,16 +164,19 @@ def with_numbers(docs: DataFrame) -> DataFrame:
 
 
 def train(docs: DataFrame) -> SpanField:
-    """A field that learned from at most SAMPLE distinct stretches, the same ones each time."""
+    """A field that learned from at most SAMPLE distinct stretches for each kind that the patterns find, the same ones each time."""
 
     def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {text[a:b] for text in batch.column("text").to_pylist() for a, b in stretches(text) if b - a <= MOST_LETTERS and base_spans(text[a:b])}
-            yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.string())], ["stretch"])
+            parts = {text[a:b] for text in batch.column("text").to_pylist() for a, b in stretches(text) if b - a <= MOST_LETTERS}
+            found = sorted({(kind, part) for part in parts for kind, _, _ in base_spans(part)})
+            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.string()) for k in (0, 1)], ["kind", "stretch"])
 
-    found = with_numbers(docs).mapInArrow(some, "stretch string").distinct()
+    found = with_numbers(docs).mapInArrow(some, "kind string, stretch string").distinct().withColumn("draw", F.xxhash64("stretch"))
+    place = F.row_number().over(Window.partitionBy("kind").orderBy("draw", "stretch"))
+    drawn = found.withColumn("place", place).where(F.col("place") <= SAMPLE)
     field = SpanField()
-    sample = [r.stretch for r in found.orderBy(F.xxhash64("stretch"), "stretch").limit(SAMPLE).collect()]
+    sample = [text for _, text in sorted({(r.draw, r.stretch) for r in drawn.collect()})]  # kinds mixed
     for _ in range(ROUNDS):
         for text in sample:
             field.learn(text, set(base_spans(text)))
