@@ -113,6 +113,21 @@ def test_repair_round_trip():
     assert (token_files.expand(symbols[new_ends[1] : new_ends[2]], rules, 5) == ids[2:500]).all()
 
 
+def test_repair_goes_on_until_no_pair_is_frequent():
+    rng = np.random.default_rng(1)
+    passage = rng.integers(0, 40_000, 1000)
+    ids = np.concatenate([np.append(passage, rng.integers(0, 40_000, 5)) for _ in range(200)] + [np.zeros(3000, int)]).astype(np.int32)
+    ends = np.append(np.arange(1, 201) * 1005, len(ids))
+    rules, symbols, new_ends = token_files.compress(ids, ends, 40_000)
+    inside = np.ones(len(symbols), bool)
+    inside[new_ends - 1] = False
+    pairs = Counter(zip(symbols[:-1][inside[:-1]].tolist(), symbols[1:][inside[:-1]].tolist()))
+    assert max(pairs.values()) < token_files.LEAST_COUNT and len(symbols) < 200 * 10
+    lengths = token_files.expansions(rules, 40_000)
+    assert [len(token_files.expand(np.array([40_000 + i]), rules, 40_000)) for i in range(len(rules))] == lengths.tolist()
+    assert (token_files.expand_all(symbols, rules, lengths, 40_000) == ids).all() and (token_files.expand(symbols, rules, 40_000) == ids).all()
+
+
 def test_quality_counts(docs, texts):
     got = by_id(quality.judge_documents(docs))
     for i, t in enumerate(t or "" for t in texts):

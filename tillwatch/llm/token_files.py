@@ -1,7 +1,7 @@
 """Token ids of a corpus in compressed shards with random access, by Re-Pair.
 
 Frequent pairs of adjacent ids are replaced by new symbols, then frequent pairs of what is left, and
-so on. A shard holds the rules, the length that each rule's symbol expands to, and the documents'
+so on until no pair is frequent. A shard holds the rules, the length that each rule's symbol expands to, and the documents'
 symbols. Pairs never span two documents, so one document can be read without the others.
 
 A shard is a row of a Parquet table, so Spark commits it whole and any storage can hold it. Its
@@ -36,8 +36,8 @@ from tillwatch.llm.words import BASE, SPACE_BYTES, cut_texts, find_words, pieces
 from tillwatch.plans.workspace import fresh_path
 
 SHARD_TOKENS = 1 << 20
-#: A pair is replaced if it occurs at least so often in its shard, for so many rounds.
-LEAST_COUNT, ROUNDS = 64, 4
+#: A pair is replaced if it occurs at least so often in its shard.
+LEAST_COUNT = 64
 SLOT_BITS = 20
 #: No apostrophe, as in "it's", and none of the marks of special tokens, as in "<|endoftext|>".
 MARKS = b'.,;:!?$#*%&()"/-'
@@ -54,40 +54,46 @@ def compress(ids: np.ndarray, ends: np.ndarray, first_symbol: int) -> tuple[np.n
     """(rules, symbols, ends of the documents in symbols). `ends`: of the documents in ids, none empty."""
     symbols, last = ids.astype(np.int64), np.zeros(len(ids), bool)
     last[ends - 1] = True  # of a document
-    rules: list[np.ndarray] = []
-    for _ in range(ROUNDS):
-        pairs = np.where(last[:-1], -1, symbols[:-1] << 32 | symbols[1:])
-        ordered = np.sort(pairs)
-        starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.zeros(0, int)
-        often = np.diff(np.append(starts, len(ordered))) >= LEAST_COUNT
-        found = ordered[starts[often]]
-        found = found[found >= 0]
+    rules, next_symbol = [np.zeros((0, 2), np.int64)], first_symbol
+    fresh = np.ones(len(ids), bool)  # other symbols aren't in frequent pairs with each other, and never will be
+    while True:
+        at = np.flatnonzero((fresh[:-1] | fresh[1:]) & ~last[:-1])
+        pairs = symbols[at] << 32 | symbols[at + 1]
+        found, counts = np.unique(pairs, return_counts=True)
+        found = found[counts >= LEAST_COUNT]
         if not len(found):
             break
         slots = np.zeros(1 << SLOT_BITS, np.int32)  # of pairs that meet in a slot, the last one counts
         slots[slot_of(found)] = np.arange(len(found))
-        rule = slots[slot_of(pairs)]
+        met = np.zeros(1 << SLOT_BITS, bool)  # the others wait for the next round
+        met[slot_of(found[slots[slot_of(found)] != np.arange(len(found))])] = True
+        slot = slot_of(pairs)
+        rule = slots[slot]
         hit = found[rule] == pairs
+        fresh[:] = False
+        fresh[at[met[slot]]] = True
         # Of hits that overlap, every other one counts, from the left.
-        at = np.arange(len(hit))
-        run = np.maximum.accumulate(np.where(hit, -1, at)) + 1
-        hit &= (at - run) % 2 == 0
-        at = np.flatnonzero(hit)
-        symbols[at] = first_symbol + sum(map(len, rules)) + rule[at]
-        last[at] = last[at + 1]
+        at, rule = at[hit], rule[hit]
+        order = np.arange(len(at))
+        run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) == 1, 0, order))
+        chosen = (order - run) % 2 == 0
+        at = at[chosen]
+        symbols[at] = next_symbol + rule[chosen]
+        last[at], fresh[at] = last[at + 1], True
         stay = np.ones(len(symbols), bool)
         stay[at + 1] = False
-        symbols, last = symbols[stay], last[stay]
+        symbols, last, fresh = symbols[stay], last[stay], fresh[stay]
         rules.append(np.stack([found >> 32, found & 0xFFFFFFFF], 1))
-    return np.concatenate([np.zeros((0, 2), np.int64), *rules]).astype("<i4"), symbols.astype("<i4"), np.flatnonzero(last) + 1
+        next_symbol += len(found)
+    return np.concatenate(rules).astype("<i4"), symbols.astype("<i4"), np.flatnonzero(last) + 1
 
 
 def expansions(rules: np.ndarray, first_symbol: int) -> np.ndarray:
     """The number of ids that each rule's symbol stands for."""
-    lengths = np.ones(len(rules), np.int64)
-    for _ in range(ROUNDS):  # a rule uses symbols of earlier rounds only
-        inner = np.where(rules >= first_symbol, lengths[np.maximum(rules - first_symbol, 0)], 1) if len(rules) else rules
-        lengths = inner.sum(1)
+    lengths, before = np.ones(len(rules), np.int64), None
+    while before is None or (lengths != before).any():  # a rule uses earlier rules' symbols only
+        before = lengths
+        lengths = np.where(rules >= first_symbol, before[np.maximum(rules - first_symbol, 0)], 1).sum(1) if len(rules) else before
     return lengths.astype("<i4")
 
 
@@ -102,6 +108,15 @@ def expand(symbols: np.ndarray, rules: np.ndarray, first_symbol: int) -> np.ndar
     return symbols
 
 
+def expand_all(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_symbol: int) -> np.ndarray:
+    """As `expand`, for a whole shard: each rule is expanded once. `lengths`: the rules' expansions."""
+    ids = np.concatenate([np.arange(first_symbol), expand(np.arange(first_symbol, first_symbol + len(rules)), rules, first_symbol)])
+    lengths = np.concatenate([np.ones(first_symbol, np.int64), lengths])
+    starts, sizes = np.cumsum(lengths) - lengths, lengths[symbols]
+    shift = starts[symbols] - (np.cumsum(sizes) - sizes)
+    return ids[np.repeat(shift, sizes) + np.arange(sizes.sum())]
+
+
 @lru_cache(maxsize=2)
 def encoder_of(path: str) -> tuple[WordIds, int]:
     """Ids by distinct parts of words, which the vocabulary never joins (see `encode_texts`); and the number of ids."""
@@ -190,8 +205,8 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                rules, symbols = np.frombuffer(row["rules"], "<i4").reshape(-1, 2), np.frombuffer(row["symbols"], "<i4")
-                ids = expand(symbols, rules, row["first_symbol"]).astype("<u4")
+                rules, lengths, symbols = (np.frombuffer(row[k], "<i4") for k in ("rules", "expansions", "symbols"))
+                ids = expand_all(symbols, rules.reshape(-1, 2), lengths, row["first_symbol"]).astype("<u4")
                 ends = np.cumsum(row["tokens"])
                 sums = [zlib.crc32(ids[a:b]) for a, b in zip([0, *ends], ends)]
                 columns = [[row["part"]] * len(ends), [row["shard"]] * len(ends), row["doc_ids"], ends - row["tokens"], row["tokens"], sums]
