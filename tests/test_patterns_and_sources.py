@@ -86,3 +86,9 @@ def test_profiles_report_unreadable_tables_and_go_on(spark):
     assert out["employee_master"]["row_count"] == 2 and out["employee_master"]["column_count"] == 7
     assert out["employee_master"]["column_names"].startswith("employee_id,store_id")
     assert out["store_master"]["error"] and out["store_master"]["row_count"] is None
+
+
+def test_profiles_give_the_whole_error_message(spark, tmp_path):
+    path = "/".join([str(tmp_path), *["absent" * 20] * 6])
+    (row,) = diagnostics.table_profiles(spark, {"t": path}).collect()
+    assert path in row["error"]
