@@ -1,4 +1,4 @@
-"""Values of whole texts put together from those of their distinct words."""
+"""Values of whole texts put together from those of their distinct words, and other small helpers."""
 
 from __future__ import annotations
 
@@ -7,6 +7,12 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def free_name(table: DataFrame, name: str) -> str:
+    """A column name that the table doesn't have."""
+    return name + "_" * (1 + max(map(len, table.columns), default=0))
 
 
 def ragged(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:

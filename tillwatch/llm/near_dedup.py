@@ -7,67 +7,33 @@ coordinate and its value. A value that one class alone has can't collide, so cla
 MATCHES other values are skipped, and the rest are posted under their rarest values only: all but
 MATCHES - 1 of them, which any two classes with MATCHES collisions still meet under.
 
-Postings are not expanded into pairs. Classes that meet are compared with the smallest class there,
-and most near copies are linked by that. Those that aren't are compared with the others of the
-group, in blocks of bounded size that return a spanning forest of their links.
+Postings are not expanded into pairs: classes that meet are a group led by the smallest class there
+(see `set_links`). In a group only pairs with MATCHES collisions are compared whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm.batches import ragged
-from tillwatch.llm.components import connected_components
-from tillwatch.llm.words import MIX_A, find_words, mix, pieces, shingle_hashes, word_hashes
+from tillwatch.llm.batches import free_name
+from tillwatch.llm.set_links import class_sets, classes_of, grouped, links, signed
+from tillwatch.llm.words import MIX_A, mix
 from tillwatch.plans.workspace import stored
 
 SHINGLE_WORDS, LEAST_PERCENT = 5, 75
 #: Signature coordinates, and how many of them two classes must have in common to be compared.
 #: Two texts that are 75 percent alike miss that once in 26,000 times.
 COORDINATES, MATCHES = 24, 9
-BLOCK = 512
 SALTS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64) * MIX_A)
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text."""
-    for data, bounds in pieces(texts):
-        words = find_words(data, bounds)
-        hashes = word_hashes(words, lower=True)
-        for a, b in zip(words.first, words.first[1:]):
-            yield np.unique(shingle_hashes(hashes[a:b], SHINGLE_WORDS))
-
-
 def signature(shingles: np.ndarray) -> np.ndarray:
     """The least value of each of several hash functions over the set."""
     return np.array([mix(shingles ^ salt).min() for salt in SALTS]) if len(shingles) else np.zeros(0, np.uint64)
 
 
-def digest(shingles: np.ndarray) -> tuple[int, int]:
-    """128 bits that tell sets apart."""
-    return tuple(int(np.add.reduce(mix(shingles + salt)).view(np.int64)) for salt in SALTS[:2])
-
-
-def signed(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, d1, d2 (the digest of the shingle set) and signature of each document."""
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(len(s), *digest(s), signature(s)) for s in shingle_sets(batch.column("text"))]
-            sizes, d1, d2, signatures = zip(*rows) if rows else [()] * 4
-            values = np.concatenate([np.zeros(0, np.uint64), *signatures]).view(np.int64)
-            columns = [batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in (sizes, d1, d2)), ragged(values, np.array([*map(len, signatures)], np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "d1", "d2", "signature"])
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sign, "doc_id bigint, n_shingles bigint, d1 bigint, d2 bigint, signature array<bigint>")
-
-
 def meetings(classes: DataFrame) -> DataFrame:
     """(node, leader): the classes that meet under a posting, each with the smallest class there."""
     posts = classes.select("node", F.posexplode("signature").alias("coordinate", "value"))
@@ -80,96 +46,10 @@ def meetings(classes: DataFrame) -> DataFrame:
     return kept.join(leaders, key).select("node", "leader").distinct()
 
 
-def class_sets(docs: DataFrame, classes: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(node, shingles) of the given classes, computed again from one of each class's texts."""
-    wanted = classes.join(nodes, "node").select("node", "first_doc", "d1", "d2")
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(wanted, F.col("doc_id").eqNullSafe(F.col("first_doc")))
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = list(shingle_sets(batch.column("text")))
-            own = [digest(s) == d for s, d in zip(found, zip(*(batch.column(c).to_pylist() for c in ("d1", "d2"))))]  # a doc_id may have several texts
-            kept = [s for s, o in zip(found, own) if o]
-            yield pa.RecordBatch.from_arrays([batch.column("node").filter(pa.array(own, pa.bool_())), ragged(np.concatenate([np.zeros(0, np.uint64), *kept]).view(np.int64), np.array([*map(len, kept)], np.int64))], ["node", "shingles"])
-
-    return texts.select("node", "text", "d1", "d2").mapInArrow(sets, "node bigint, shingles array<bigint>").dropDuplicates(["node"])
-
-
-def common(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
-    """The sizes of the intersections of each set of `a` with each of `b`, as a product of 0/1 matrices."""
-    flat = [np.concatenate(x) for x in (a, b)]
-    row = [np.repeat(np.arange(len(x)), [*map(len, x)]) for x in (a, b)]
-    shared = np.intersect1d(*flat)
-    total = np.zeros((len(a), len(b)), np.float32)
-    for at in range(0, len(shared), 4096):
-        part, sides = shared[at : at + 4096], []
-        for values, rows, n in zip(flat, row, total.shape):
-            place = np.minimum(np.searchsorted(part, values), len(part) - 1)
-            hit = part[place] == values
-            side = np.zeros((n, len(part)), np.float32)
-            side[rows[hit], place[hit]] = 1
-            sides.append(side)
-        total += sides[0] @ sides[1].T
-    return total
-
-
-def forest(linked: np.ndarray) -> list[tuple[int, int]]:
-    """(row, column) links that keep rows and columns connected as the whole matrix does."""
-    out, free_rows, free_columns = [], linked.any(1), linked.any(0)
-    for start in range(len(linked)):
-        if not free_rows[start]:
-            continue
-        free_rows[start], rows = False, [start]
-        while rows:
-            row = rows.pop()
-            for column in np.flatnonzero(linked[row] & free_columns):
-                free_columns[column] = False
-                out.append((row, column))
-                more = np.flatnonzero(linked[:, column] & free_rows)
-                free_rows[more] = False
-                out += [(r, column) for r in more]
-                rows += [*more]
-    return out
-
-
-def block_links(block: pd.DataFrame) -> pd.DataFrame:
-    """A spanning forest of the links between the `left` and the other classes of a block."""
-    sides = [block[block["left"]], block[~block["left"]]]
-    if not all(map(len, sides)):
-        return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-    a, b = ([np.asarray(s, np.int64).view(np.uint64) for s in side["shingles"]] for side in sides)
-    signatures = [np.stack([signature(s) for s in x]) for x in (a, b)]
-    matches = sum((signatures[0][:, k, None] == signatures[1][None, :, k]).astype(np.int8) for k in range(COORDINATES))
-    linked = matches >= MATCHES
-    if linked.any():
-        both = common(a, b)
-        union = np.array([*map(len, a)])[:, None] + np.array([*map(len, b)]) - both
-        linked &= 100 * both >= LEAST_PERCENT * union
-    nodes = [side["node"].to_numpy() for side in sides]
-    found = [(nodes[0][i], nodes[1][j]) for i, j in forest(linked)]
-    return pd.DataFrame(found, columns=["a", "b"]).astype("int64")
-
-
-def links(meeting: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all classes that chains of links connect."""
-    other = sets.select(F.col("node").alias("leader"), F.col("shingles").alias("others"))
-    both = F.size(F.array_intersect("shingles", "others"))
-    near = 100 * both >= LEAST_PERCENT * (F.size("shingles") + F.size("others") - both)
-    with_leader = meeting.where("node != leader").join(sets, "node").join(other, "leader")
-    members = stored(with_leader.select("node", "leader", near.alias("near")), "leader-links")
-
-    # Blocks: each member not linked with its leader meets all others, but not the leader again.
-    counts = members.groupBy("leader").agg(F.sum(F.col("near").cast("int")).alias("n_near"), F.sum((~F.col("near")).cast("int")).alias("n_far"))
-    counts = counts.where("n_far > 0 and n_near + n_far > 1").select("leader", F.ceil(F.col("n_near") / BLOCK).alias("near_blocks"), F.ceil(F.col("n_far") / BLOCK).alias("far_blocks"))
-    placed = members.join(counts, "leader").withColumn("own", F.pmod(F.xxhash64("node"), F.when(F.col("near"), F.col("near_blocks")).otherwise(F.col("far_blocks"))))
-    every = lambda n: F.when(n > 0, F.sequence(F.lit(0).cast("long"), n - 1)).otherwise(F.array().cast("array<bigint>"))
-    place = lambda left, far, near, other: F.struct(F.lit(left).alias("left"), far.alias("far"), F.lit(near).alias("near_side"), other.alias("other"))
-    as_left = F.concat(F.transform(every(F.col("near_blocks")), lambda i: place(True, F.col("own"), True, i)), F.transform(every(F.col("far_blocks")), lambda i: place(True, F.col("own"), False, i)))
-    as_right = lambda near: F.transform(every(F.col("far_blocks")), lambda i: place(False, i, near, F.col("own")))
-    places = F.when(F.col("near"), as_right(True)).otherwise(F.concat(as_left, as_right(False)))
-    blocks = placed.select("node", "leader", F.explode(places).alias("place")).select("node", "leader", "place.*").where("near_side or far <= other")
-    found = blocks.join(sets, "node").groupBy("leader", "far", "near_side", "other").applyInPandas(block_links, "a bigint, b bigint")
-    return members.where("near").select(F.col("node").alias("a"), F.col("leader").alias("b")).union(found)
+def enough_matches(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """Whether each set of `a` and each of `b` have MATCHES coordinates in common."""
+    left, right = (np.stack([signature(s) for s in x]) for x in (a, b))
+    return sum((left[:, k, None] == right[None, :, k]).astype(np.int8) for k in range(COORDINATES)) >= MATCHES
 
 
 def group_near_copies(docs: DataFrame) -> DataFrame:
@@ -179,25 +59,19 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     nothing. Repeated rows are each returned, in one component. Other columns are ignored; an empty
     table gives an empty result.
     """
-    rows = stored(signed(docs), "signatures")
-    classes = rows.where("n_shingles > 0").groupBy("d1", "d2").agg(F.min("doc_id").alias("first_doc"), F.first("signature").alias("signature"))
-    classes = stored(classes.withColumn("node", F.monotonically_increasing_id()), "shingle-classes")
+    rows = stored(signed(docs, SHINGLE_WORDS, signature), "signatures")
+    classes = classes_of(rows)
     meeting = stored(meetings(classes), "meetings")
-    sets = stored(class_sets(docs, classes, meeting.select("node").distinct()), "shingle-sets")
-    components = connected_components(links(meeting, sets))
-
-    grouped = classes.select("d1", "d2", "node", "first_doc").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    first = grouped.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    found = grouped.join(first, "component").select("d1", "d2", "component_id")
-    worded = rows.where("n_shingles > 0").join(found, ["d1", "d2"]).select("doc_id", "n_shingles", "component_id")
-    alone = rows.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return worded.union(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    sets = stored(class_sets(docs, classes, meeting.select("node").distinct(), SHINGLE_WORDS), "shingle-sets")
+    found = grouped(rows, classes, links(meeting, sets, LEAST_PERCENT, enough_matches))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """One document of each group of near copies, with its own columns; repeated rows of one doc_id stay as they are."""
-    kept = group_near_copies(docs).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_kept_id")), "left_semi")
+    name = free_name(docs, "kept_id")
+    kept = group_near_copies(docs).where("kept").select(F.col("doc_id").alias(name)).distinct()
+    return docs.join(kept, docs["doc_id"].eqNullSafe(F.col(name)), "left_semi")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
