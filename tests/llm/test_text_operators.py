@@ -89,7 +89,7 @@ def test_ids_and_counts_equal_the_libraries(spark, docs, texts):
     assert [(got[i].n_bytes, got[i].n_tokens) for i in range(len(texts))] == [(len(t.encode()), len(c.ids)) for t, c in zip(plain, counts)]
 
     model = f"{folder}/piece_bpe_32k.model"
-    got = by_id(sentence_pieces.encode_documents(docs, model))
+    got = by_id(sentence_pieces.encode_and_check(docs, model))
     assert [got[i].ids for i in range(len(texts))] == sentencepiece.SentencePieceProcessor(model_file=model).encode(plain)
     assert [i for i in range(len(texts)) if not got[i].comes_back] == [plain.index("it's 'LL ▁ ok")]
 

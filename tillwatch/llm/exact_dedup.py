@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.llm.batches import free_name
 from tillwatch.plans.workspace import fresh_path, stored
 from tillwatch.streaming.totals import prefer_rocksdb_state
 
@@ -84,9 +85,10 @@ def group_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256, f
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents without later copies of a text, with their own columns."""
-    kept = group_copies(docs).where("kept").select(F.col("doc_id").alias("_kept_id"), F.col("digest").alias("_kept_digest"))
-    match = docs["doc_id"].eqNullSafe(F.col("_kept_id")) & (sha256(normalised(docs["text"])) == F.col("_kept_digest"))
-    return docs.join(kept, match).dropDuplicates(["_kept_id", "_kept_digest"]).drop("_kept_id", "_kept_digest")
+    own, text = free_name(docs, "kept_id"), free_name(docs, "kept_digest")
+    kept = group_copies(docs).where("kept").select(F.col("doc_id").alias(own), F.col("digest").alias(text))
+    match = docs["doc_id"].eqNullSafe(F.col(own)) & (sha256(normalised(docs["text"])) == F.col(text))
+    return docs.join(kept, match).dropDuplicates([own, text]).drop(own, text)
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

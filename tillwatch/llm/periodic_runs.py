@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import ragged, spread
-from tillwatch.llm.words import MIX_B, Words, find_words, mix, pieces, word_hashes
+from tillwatch.llm.words import HASHED_BYTES, MIX_B, Words, find_words, mix, pieces, word_hashes
 
 LEAST_REPEATS, LEAST_WORDS = 4, 6
 RUN = "struct<start: bigint, length: bigint, period: bigint>"
@@ -104,7 +104,7 @@ def periodic_runs(text: Column) -> Column:
     @F.arrow_udf(f"struct<runs: array<{RUN}>, collapsed: string>")
     def scan(texts: pa.Array) -> pa.Array:
         runs, counts, collapsed = [np.zeros((0, 4), np.int64)], [np.zeros(0, np.int64)], []
-        for data, bounds in pieces(texts):
+        for data, bounds in pieces(texts, HASHED_BYTES):
             words = find_words(data, bounds)
             found = runs_of_texts(words, word_hashes(words))
             runs.append(found)

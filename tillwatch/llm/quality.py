@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm.words import find_words, mix, pieces, powers, BASE, MIX_B, word_hashes
+from tillwatch.llm.words import BASE, HASHED_BYTES, MIX_B, find_words, mix, pieces, powers, word_hashes
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 FIELDS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -116,7 +116,7 @@ def text_quality(text: Column, bands: Bands = Bands()) -> Column:
     @F.arrow_udf(f"struct<{kind}, ratio: double, odd_chunks: double, base_failed: boolean, kept: boolean>")
     def judge(texts: pa.Array) -> pa.Array:
         parts = []
-        for data, bounds in pieces(texts):
+        for data, bounds in pieces(texts, HASHED_BYTES):
             found = text_counts(data, bounds)
             found["ratio"], found["odd_chunks"] = compression(data, bounds, bands)
             found["base_failed"] = (found["n_words"] < 50) | (100 * found["n_repeat_words"] > 50 * found["n_words"])

@@ -25,8 +25,9 @@ from tillwatch.llm.words import cut_texts, pieces
 
 #: SentencePiece writes a space as this letter, and one more before the text.
 MARK = "▁"
-#: A task remembers so many pairs of pieces and words at most, to bound its memory.
-KEPT_PAIRS, KEPT_WORDS = 1_000_000, 500_000
+#: A task remembers so many words at most, to bound its memory.
+KEPT_WORDS = 500_000
+NEVER = 1 << 60
 
 
 class Pieces:
@@ -38,7 +39,9 @@ class Pieces:
         self.texts = [model.id_to_piece(i) for i in range(model.vocab_size())]
         own = [i for i in range(len(self.texts)) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         self.ids = {self.texts[i]: i for i in own}
-        self.scores = {self.texts[i]: model.get_score(i) for i in own}
+        #: Places in the order in which pieces are merged: the best score first.
+        self.order = {self.texts[i]: n for n, i in enumerate(sorted(own, key=lambda i: -model.get_score(i)))}
+        self.joined: dict[str, tuple[str, ...]] = {}
         if any(MARK in piece.lstrip(MARK) or "\n" in piece for piece in self.ids):
             raise ValueError("a piece of this model spans two words")
         self.longest = max(map(len, self.ids))
@@ -46,7 +49,6 @@ class Pieces:
         as_bytes = [byte_of.get(i) or piece.replace(MARK, " ").encode() for i, piece in enumerate(self.texts)]
         self.lengths = np.array([*map(len, as_bytes)])
         self.starts, self.spelled = np.cumsum(self.lengths) - self.lengths, np.frombuffer(b"".join(as_bytes), np.uint8)
-        self.beside: dict[tuple[str, str], bool] = {}
         self.encoder = WordIds(lambda words: self.encode_sorted([w.decode().replace(" ", MARK) for w in words]), KEPT_WORDS)
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -55,29 +57,40 @@ class Pieces:
         cut = np.flatnonzero((space[1:] & ~space[:-1]) | line[1:] | line[:-1]) + 1
         return self.encoder(data, *cut_texts(cut, bounds))
 
-    def merge(self, text: str) -> list[str]:
-        """Join the adjacent pair that makes the best piece, the leftmost of equals, until none makes one."""
-        parts = list(text)
-        while len(parts) > 1:
-            score, at = max((self.scores.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if score == -np.inf:
-                break
-            parts[-at : 2 - at] = [parts[-at] + parts[1 - at]]
-        return parts
-
-    def fits(self, left: str, right: str) -> bool:
-        """Whether the two pieces stand side by side in an encoding; left may be empty."""
-        found = self.beside.get((left, right))
+    def halves(self, piece: str) -> tuple[str, ...]:
+        """The two parts that merging a piece's letters joins last; none if it never gives the piece."""
+        found = self.joined.get(piece)
         if found is None:
-            if len(self.beside) >= KEPT_PAIRS:
-                self.beside.clear()
-            found = self.beside[left, right] = self.merge(left + right) == [p for p in (left, right) if p]
+            parts = list(piece)
+            while len(parts) > 2:  # join the adjacent pair that makes the best piece, the leftmost of equals
+                order, at = min((self.order.get(a + b, NEVER), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+                if order == NEVER:
+                    break
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            found = self.joined[piece] = tuple(parts) if len(parts) == 2 and piece in self.order else ()
         return found
 
+    def fits(self, left: str, right: str) -> bool:
+        """Whether two pieces stand side by side in an encoding.
+
+        They do unless, while both were being merged, their neighbouring parts would have been joined
+        first. So the merges are taken back one by one, the latest first.
+        """
+        latest = NEVER
+        while self.order.get(left + right, NEVER) >= latest:
+            a, b = (self.order[x] if len(x) > 1 else -1 for x in (left, right))
+            if a == b == -1:
+                return True
+            if a > b:
+                latest, left = a, self.halves(left)[1]
+            else:  # of equal merges the left one comes first
+                latest, right = b + 1, self.halves(right)[0]
+        return False
+
     def last_piece(self, word: str, end: int, last: list[str]) -> str:
         for start in range(end - 1, max(0, end - self.longest) - 1, -1):
             piece = word[start:end]
-            if (start == end - 1 or piece in self.ids) and self.fits("", piece) and (start == 0 or self.fits(last[start], piece)):
+            if (start == end - 1 or (piece in self.ids and self.halves(piece))) and (start == 0 or self.fits(last[start], piece)):
                 return piece
         raise AssertionError("some piece always fits: merging ends")
 
@@ -138,7 +151,16 @@ def decoded(ids: Column, model: str) -> Column:
 
 
 def encode_documents(docs: DataFrame, model: str) -> DataFrame:
-    """One row per document: doc_id, ids, n_pieces, and whether decoding the ids gives the text back.
+    """One row per document: doc_id, ids, n_pieces.
+
+    Null and empty texts have no ids. Other columns are ignored; an empty table gives an empty result.
+    """
+    ids = docs.select("doc_id", encoded(F.col("text"), model).alias("ids"))
+    return ids.select("doc_id", "ids", F.size("ids").cast("long").alias("n_pieces"))
+
+
+def encode_and_check(docs: DataFrame, model: str) -> DataFrame:
+    """As `encode_documents`, and whether decoding the ids gives the text back.
 
     Null and empty texts have no ids. Only a text with the mark letter itself doesn't come back
     whole. Other columns are ignored; an empty table gives an empty result.
@@ -153,4 +175,4 @@ def model_path() -> str:
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document, checked by decoding them."""
-    return encode_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), model_path())
+    return encode_and_check(spark.read.parquet(f"{data_dir}/documents.parquet"), model_path())

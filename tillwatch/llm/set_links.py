@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import ragged
 from tillwatch.llm.components import connected_components
-from tillwatch.llm.words import MIX_A, find_words, mix, pieces, shingle_hashes, word_hashes
+from tillwatch.llm.words import HASHED_BYTES, MIX_A, find_words, mix, pieces, shingle_hashes, word_hashes
 from tillwatch.plans.workspace import stored
 
 #: A side of a block has so many sets and shingles at most, but for a single larger set.
@@ -28,7 +28,7 @@ DIGEST_SALTS = mix(np.arange(1, 3, dtype=np.uint64) * MIX_A)
 
 def shingle_sets(texts: pa.Array, words_each: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text, with A-Z as a-z."""
-    for data, bounds in pieces(texts):
+    for data, bounds in pieces(texts, HASHED_BYTES):
         words = find_words(data, bounds)
         hashes = word_hashes(words, lower=True)
         for a, b in zip(words.first, words.first[1:]):

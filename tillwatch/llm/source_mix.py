@@ -13,13 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwatch.llm.batches import free_name
 from tillwatch.llm.words import WORD
 from tillwatch.plans.workspace import stored
 
 GOLDEN = (5 ** 0.5 - 1) / 2
 WEIGHTS, MOST_REPEATS = (5, 2, 1), 3
 #: Slots, and words of documents, that one task puts in order at a time.
-RUN_ROWS, RUN_WORDS = 50_000, 20_000_000
+RUN_ROWS, RUN_WORDS = 50_000, 4_000_000
 #: Cells of [0, 1) in which points and the sources' stretches meet.
 GRID = 1024
 
@@ -98,11 +99,14 @@ def slot_blocks(spark: SparkSession, targets: DataFrame, n_slots: int, block_wor
 
 
 def sized_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_repeats: float = MOST_REPEATS) -> tuple[DataFrame, DataFrame]:
-    """(row, doc_id, size, source_rank, source_size, target) of each document, and the sources' targets."""
-    docs = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id"), F.col("source").cast("string").alias("source"), text_size(F.col("text")).alias("size")), "document-sizes")
+    """(row, doc_id, shuffled, size, source_rank, source_size, target) of each document, and the sources' targets.
+
+    `shuffled` hashes id and text, so a document's place in its source doesn't follow from how tables are split.
+    """
+    docs = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id"), F.xxhash64("doc_id", "text").alias("shuffled"), F.col("source").cast("string").alias("source"), text_size(F.col("text")).alias("size")), "document-sizes")
     targets = stored(source_targets(docs.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_repeats), "source-targets")
     sized = docs.join(targets.withColumnRenamed("source", "of"), docs["source"].eqNullSafe(F.col("of")))
-    return sized.select("row", "doc_id", "size", "source_rank", "source_size", "target"), targets
+    return sized.select("row", "doc_id", "shuffled", "size", "source_rank", "source_size", "target"), targets
 
 
 def mix_schedule(sized: DataFrame, targets: DataFrame, block_words: int = 2048, seed: int = 0) -> DataFrame:
@@ -116,7 +120,7 @@ def mix_schedule(sized: DataFrame, targets: DataFrame, block_words: int = 2048,
     sums = targets.agg(F.sum("target"), F.sum("source_size")).first()
     n_slots, runs = int((sums[0] or 0) // block_words), int(sums[1] or 0) // RUN_WORDS + 1
     slots = slot_blocks(sized.sparkSession, targets, n_slots, block_words)
-    order = sized.where("size > 0").withColumn("at_random", F.xxhash64(F.lit(seed), "doc_id", "row"))
+    order = sized.where("size > 0").withColumn("at_random", F.xxhash64(F.lit(seed), "shuffled"))
     placed = sums_before(order, F.pmod("at_random", F.lit(runs)), ["at_random", "row"], "size", "begins").withColumn("ends", F.col("begins") + F.col("size"))
 
     placed = placed.select("source_rank", "row", "doc_id", "begins", "ends", cells(F.col("begins"), F.col("ends"), block_words).alias("cell"))
@@ -143,9 +147,10 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     A document that the mix cuts counts if at least half of it is taken. Documents that share a
     doc_id are taken equally often.
     """
-    shares = document_shares(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_times"))
-    mixed = docs.join(shares.where("_times > 0"), docs["doc_id"].eqNullSafe(F.col("_id")))
-    return mixed.withColumn("_time", F.explode(F.sequence(F.lit(1), "_times"))).drop("_id", "_times", "_time")
+    own, times, time = (free_name(docs, x) for x in ("id", "times", "time"))
+    shares = document_shares(docs).groupBy(F.col("doc_id").alias(own)).agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias(times))
+    mixed = docs.join(shares.where(F.col(times) > 0), docs["doc_id"].eqNullSafe(F.col(own)))
+    return mixed.withColumn(time, F.explode(F.sequence(F.lit(1), times))).drop(own, times, time)
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

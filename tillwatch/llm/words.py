@@ -20,6 +20,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPACE_BYTES = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 #: Texts are scanned in pieces of about this many bytes; one longer text is a piece of its own.
 PIECE_BYTES = 4 << 20
+#: Pieces whose words are hashed are smaller, as tables of powers are kept for them.
+HASHED_BYTES = 1 << 20
 
 #: Any odd constants serve; these are the splitmix64 and xxhash64 multipliers.
 BASE = np.uint64(0x9E3779B185EBCA87)
@@ -42,7 +44,7 @@ def _powers(n: int, base: int) -> np.ndarray:
 
 def powers(n: int, base: int) -> np.ndarray:
     """base**0 ... base**(n - 1) modulo 2**64; kept for the usual piece size."""
-    usual = PIECE_BYTES + 1
+    usual = HASHED_BYTES + 1
     return _powers(usual, base)[:n] if n <= usual else np.multiply.accumulate(
         np.concatenate([np.ones(1, np.uint64), np.full(n - 1, base, np.uint64)]))
 
@@ -58,8 +60,8 @@ class Words:
     first: np.ndarray  # index of the first word of each text, one more than texts
 
 
-def pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(bytes, offsets of the texts in them) for runs of texts of about PIECE_BYTES."""
+def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(bytes, offsets of the texts in them) for runs of texts of about `size` bytes."""
     if pa.types.is_string(texts.type):
         texts = texts.cast(pa.large_string())
     texts = pc.fill_null(texts, "")
@@ -68,7 +70,7 @@ def pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     raw = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
     at = 0
     while at < len(texts):
-        to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + PIECE_BYTES, "right")) - 1)
+        to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + size, "right")) - 1)
         yield raw[bounds[at] : bounds[to]], bounds[at : to + 1] - bounds[at]
         at = to
 
