@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.plans.workspace import stored
 
+# Sums of the same numbers in another order differ from about the 15th digit on.
+VALUE_DECIMALS = 12
+
 
 def with_running_totals(df: DataFrame, groups: Sequence[str], order: str, counts: Sequence[str]) -> DataFrame:
     """Add ``<c>_below`` and ``<c>_total`` for each column of ``counts``.
@@ -64,10 +67,13 @@ def average_rank_percentile(
     """Add ``out`` = average rank of ``value`` within its group / non-null count.
 
     Ties share the mean of their positions; a NULL value or group gives NULL.
+    Values equal to VALUE_DECIMALS places are ties.
     """
+    same = "_value"
+    long = long.withColumn(same, F.round(value, VALUE_DECIMALS))
     percentile = (2 * F.col("n_below") + F.col("n") + 1) / (2.0 * F.col("n_total"))
-    ranks = value_ranks(long, groups, value).select(*groups, value, percentile.alias(out))
-    return long.join(ranks, [*groups, value], "left").select(*long.columns, out)
+    ranks = value_ranks(long, groups, same).select(*groups, same, percentile.alias(out))
+    return long.join(ranks, [*groups, same], "left").select(*[c for c in long.columns if c != same], out)
 
 
 def exact_quantiles(long: DataFrame, group: str, probs: Sequence[float], value: str = "value") -> DataFrame:

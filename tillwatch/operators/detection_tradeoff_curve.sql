@@ -1,6 +1,6 @@
 -- needs: labelled_scores
 -- Metrics at every distinct score used as the threshold.
-WITH t AS (SELECT DISTINCT risk_score AS threshold FROM labelled_scores),
+WITH t AS (SELECT min(risk_score) AS threshold FROM labelled_scores GROUP BY round(risk_score, 9)),
 c AS (
     SELECT t.threshold,
         count(*) FILTER (WHERE s.risk_score >= t.threshold AND s.ground_truth = 1) AS tp,

@@ -10,27 +10,28 @@ from tillwatch.operators.features import distinct_lines, employee_master_unique
 from tillwatch.settings import DEFAULT, PATTERN_COLUMNS, RiskSettings
 
 
+def _counts_per_employee(lines: DataFrame, columns: list[str], hits) -> DataFrame:
+    """Lines that meet ``hits`` per employee, copies once; none if the table lacks one of the columns."""
+    if not set(columns) <= set(lines.columns):
+        return lines.sparkSession.createDataFrame([], "employee_id bigint, pattern_count bigint")
+    found = lines.select("transaction_id", "line_number", "employee_id", *columns).where(F.col("employee_id").isNotNull() & hits)
+    return distinct_lines(found).groupBy("employee_id").agg(F.count(F.lit(1)).alias("pattern_count"))
+
+
 def high_discount_cash_counts(lines: DataFrame, settings: RiskSettings = DEFAULT) -> DataFrame:
     """Per employee, all-time cash lines whose discount / max(final price, 1) exceeds the share.
 
     The divisor is the final price here, not the gross used by the monthly flag.
-    Employees with no such line get no row.
+    Employees with no such line get no row, and a table without these columns gives none.
     """
     share = F.col("discount_amount") / floor_at(F.col("final_price"), 1.0)
-    hits = lines.select("transaction_id", "line_number", "employee_id", "payment_type", "discount_amount", "final_price").where(
-        F.col("employee_id").isNotNull()
-        & (F.col("payment_type") == F.lit(settings.cash_label))
-        & (share > settings.high_discount_share)
-    )
-    return distinct_lines(hits).groupBy("employee_id").agg(F.count(F.lit(1)).alias("pattern_count"))
+    hits = (F.col("payment_type") == F.lit(settings.cash_label)) & (share > settings.high_discount_share)
+    return _counts_per_employee(lines, ["payment_type", "discount_amount", "final_price"], hits)
 
 
 def refund_no_receipt_counts(lines: DataFrame) -> DataFrame:
-    """Per employee, all-time refund lines without a receipt; no zero rows."""
-    hits = lines.select("transaction_id", "line_number", "employee_id", "refund_flag", "receipt_provided").where(
-        F.col("employee_id").isNotNull() & (F.col("refund_flag") == 1) & (F.col("receipt_provided") == 0)
-    )
-    return distinct_lines(hits).groupBy("employee_id").agg(F.count(F.lit(1)).alias("pattern_count"))
+    """Per employee, all-time refund lines without a receipt; no zero rows, and none from a table without these columns."""
+    return _counts_per_employee(lines, ["refund_flag", "receipt_provided"], (F.col("refund_flag") == 1) & (F.col("receipt_provided") == 0))
 
 
 def latest_pattern_counts(features: DataFrame) -> DataFrame:

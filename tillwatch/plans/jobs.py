@@ -14,7 +14,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators import clustering, evaluation, evidence, features, patterns, peers, scoring
+from tillwatch.operators import clustering, evaluation, evidence, features, patterns, peers, scoring, store_reports, suspicious_lines
 from tillwatch.plans.workspace import fresh_path, materialize, stored
 from tillwatch.settings import DEFAULT, HUNDRED_SCALE, MONTHLY_MEASURES, RiskSettings
 from tillwatch.sources import diagnostics, sinks
@@ -57,11 +57,10 @@ def build_employee_features(spark: SparkSession, data_dir: str, settings: RiskSe
 def employee_monthly_features(
     spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT, out_path: str | None = None
 ) -> DataFrame:
-    """Build the employee-month feature table, write it to a new path, read it back."""
+    """Build the employee-month feature table, replace the one at ``out_path``, read it back."""
     table = build_employee_features(spark, data_dir, settings)
     path = out_path or fresh_path(spark, "features_employee_monthly")
-    sinks.write_table(table, path)
-    return sinks.read_back(spark, path, table)
+    return sinks.replace_table(table, path)
 
 
 def _features(spark: SparkSession, data_dir: str, settings: RiskSettings) -> DataFrame:
@@ -176,8 +175,7 @@ def repeat_pattern_report(
     """Per-store pattern report, written as one JSON object per store, then read back."""
     report = patterns.repeat_pattern_report(store_pattern_totals(spark, data_dir, settings), settings)
     path = out_path or fresh_path(spark, "repeat_patterns")
-    sinks.write_json_report(report, path)
-    return spark.read.schema(report.schema).json(path)
+    return sinks.replace_table(report, path, "json")
 
 
 # ---- clusters -------------------------------------------------------------------------------
@@ -245,8 +243,7 @@ def employee_risk_scores(
     """Employee-month scores with behaviour clusters; written, then read back."""
     risk = score_with_clusters(spark, data_dir, settings)
     path = out_path or fresh_path(spark, "employee_risk")
-    sinks.write_table(risk, path)
-    return sinks.read_back(spark, path, risk)
+    return sinks.replace_table(risk, path)
 
 
 def latest_employee_risk(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
@@ -266,8 +263,7 @@ def terminal_risk_scores(
     term = features.terminal_monthly_features(read_input(spark, data_dir, "pos_transactions"))
     risk = scoring.terminal_risk(term, settings)
     path = out_path or fresh_path(spark, "pos_risk")
-    sinks.write_table(risk, path)
-    return sinks.read_back(spark, path, risk)
+    return sinks.replace_table(risk, path)
 
 
 def terminal_high_risk_employee_ratio(
@@ -289,8 +285,7 @@ def terminal_risk_with_employee_share(
     )
     risk = scoring.terminal_risk(features.terminal_monthly_features(lines), replace(settings, **HUNDRED_SCALE), share)
     path = out_path or fresh_path(spark, "pos_risk_with_share")
-    sinks.write_table(risk, path)
-    return sinks.read_back(spark, path, risk)
+    return sinks.replace_table(risk, path)
 
 
 def employee_risk_trend(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
@@ -304,6 +299,35 @@ def outlier_evidence_lines(spark: SparkSession, data_dir: str, settings: RiskSet
     return evidence.outlier_evidence_lines(zscore_outlier_flags(spark, data_dir, settings), lines, settings)
 
 
+def lines_outside_employment(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
+    """Sale lines under a login whose employee was not employed that day or is unknown."""
+    return suspicious_lines.lines_outside_employment(
+        read_input(spark, data_dir, "pos_transactions"), read_input(spark, data_dir, "employee_master")
+    )
+
+
+def refunds_without_sale(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
+    """Refunds of articles that the store had never sold before."""
+    return suspicious_lines.refunds_without_sale(read_input(spark, data_dir, "pos_transactions"))
+
+
+def till_correction_bursts(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
+    """Bursts of refunds and voids at one till within minutes."""
+    return suspicious_lines.till_correction_bursts(read_input(spark, data_dir, "pos_transactions"))
+
+
+def store_loss_report(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
+    """Sales, refunds, voids and discounts per store and month, with subtotals per region and for the chain."""
+    return store_reports.store_loss_report(
+        read_input(spark, data_dir, "pos_transactions"), read_input(spark, data_dir, "store_master")
+    )
+
+
+def store_flag_combinations(spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT) -> DataFrame:
+    """Warning signs that occur together on a store's sale lines more often than chance explains."""
+    return store_reports.store_flag_combinations(read_input(spark, data_dir, "pos_transactions"), settings)
+
+
 # ---- evaluation -----------------------------------------------------------------------------
 
 
@@ -404,11 +428,10 @@ def optional_labels_source(spark: SparkSession, data_dir: str, settings: RiskSet
 def employee_risk_csv(
     spark: SparkSession, data_dir: str, settings: RiskSettings = DEFAULT, out_path: str | None = None
 ) -> DataFrame:
-    """Employee risk written as CSV with a header to a new path, read back typed."""
+    """Employee risk written as CSV with a header, replacing the table at ``out_path``, read back typed."""
     risk = _fallback_risk(spark, data_dir, settings)
     path = out_path or fresh_path(spark, "employee_risk_csv")
-    sinks.write_table(risk, path, "csv")
-    return sinks.read_back(spark, path, risk, "csv")
+    return sinks.replace_table(risk, path, "csv")
 
 
 def processed_features_with_store_lookup(

@@ -57,6 +57,16 @@ def _cast_by_name(df: DataFrame, schema: T.StructType, from_text: bool) -> DataF
     return df.select(*cols, *extra)
 
 
+# Set to false in the session if no text in CSV files holds a line break: many tasks then read one large file.
+CSV_BREAKS_KEY = "tillwatch.csv.lineBreaksInText"
+
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """The columns of a CSV file with a header, all as text."""
+    breaks = str(spark.conf.get(CSV_BREAKS_KEY, "true")).lower() != "false"
+    return spark.read.options(inferSchema=False, multiLine=breaks, **CSV).csv(path)
+
+
 def read_table(
     spark: SparkSession,
     path: str,
@@ -69,8 +79,7 @@ def read_table(
     """
     fmt = fmt or ("csv" if path.rstrip("/").endswith(".csv") else "parquet")
     if fmt == "csv":
-        raw = spark.read.options(inferSchema=False, multiLine=True, **CSV).csv(path)
-        return _cast_by_name(raw, schema, from_text=True)
+        return _cast_by_name(read_csv_text(spark, path), schema, from_text=True)
     return _cast_by_name(spark.read.parquet(path), schema, from_text=False)
 
 
@@ -78,11 +87,26 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(data_dir, f"{name}.{fmt}")
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read a required input table; fail clearly if it is missing."""
+def read_named(spark: SparkSession, data_dir: str, name: str, fmt: str | None = None) -> DataFrame:
+    """The input table ``name``; without ``fmt``, its Parquet files or, if there are none, its CSV files."""
     schema, _ = (INPUT_TABLES | FEATURE_TABLES)[name]
+    if fmt:
+        return read_table(spark, table_path(data_dir, name, fmt), schema, fmt)
     try:
-        df = read_table(spark, table_path(data_dir, name, fmt), schema, fmt)
+        return read_table(spark, table_path(data_dir, name), schema)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        try:
+            return read_table(spark, table_path(data_dir, name, "csv"), schema)
+        except AnalysisException:
+            raise exc from None
+
+
+def read_input(spark: SparkSession, data_dir: str, name: str, fmt: str | None = None) -> DataFrame:
+    """Read a required input table; fail clearly if it is missing."""
+    try:
+        df = read_named(spark, data_dir, name, fmt)
     except AnalysisException as exc:
         raise MissingInputError(f"required input {name} cannot be read: {exc}") from exc
     missing = [c for c in REQUIRED_COLUMNS[name] if c not in df.columns]
@@ -92,12 +116,11 @@ def read_input(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
 
 
 def read_optional_input(
-    spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet"
+    spark: SparkSession, data_dir: str, name: str, fmt: str | None = None
 ) -> DataFrame | None:
     """Read an optional table; an absent or unreadable one gives None."""
-    schema, _ = (INPUT_TABLES | FEATURE_TABLES)[name]
     try:
-        df = read_table(spark, table_path(data_dir, name, fmt), schema, fmt)
+        df = read_named(spark, data_dir, name, fmt)
     except AnalysisException:
         return None
     if any(c not in df.columns for c in REQUIRED_COLUMNS[name]):
@@ -113,7 +136,7 @@ class Inputs:
     labels: DataFrame | None
 
 
-def load_inputs(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> Inputs:
+def load_inputs(spark: SparkSession, data_dir: str, fmt: str | None = None) -> Inputs:
     return Inputs(
         transactions=read_input(spark, data_dir, "pos_transactions", fmt),
         employees=read_input(spark, data_dir, "employee_master", fmt),

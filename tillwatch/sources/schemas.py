@@ -109,7 +109,7 @@ REQUIRED_COLUMNS = {
     "employee_master": ("employee_id", "store_id"),
     "store_master": ("store_id",),
     "anomaly_employees": ("employee_id", "ground_truth"),
-    "features_employee_monthly": ("employee_id", "year_month", "store_id"),
+    "features_employee_monthly": ("employee_id", "year_month"),
     "features_pos_monthly": ("pos_terminal_id", "year_month", "store_id"),
     "franchise_cases": ("employee_id", "ground_truth"),
 }

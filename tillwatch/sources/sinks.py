@@ -1,12 +1,20 @@
-"""Writers for the output tables. None replaces or removes what is at its path already."""
+"""Writers for the output tables. None removes what is at its path already.
+
+A table that each run replaces keeps every run's rows in a folder of their own. A run counts once it
+is whole: only then a row naming its folder is added to the list beside it, and readers take the
+newest one listed. So a stop in mid-write leaves the earlier rows readable.
+"""
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tillwatch.sources.readers import CSV
 
@@ -27,12 +35,62 @@ def read_back(spark: SparkSession, path: str, like: DataFrame, fmt: str = "parqu
     """Read a written table with the schema it was written with."""
     if fmt == "csv":
         return spark.read.schema(like.schema).options(multiLine=True, **CSV).csv(path)
-    return spark.read.format(fmt).load(path).select(*like.columns)
+    return spark.read.schema(like.schema).format(fmt).load(path).select(*like.columns)
+
+
+LISTED = "number bigint, folder string, part string"
+
+
+def _newest(spark: SparkSession, path: str) -> dict[str, tuple[int, str]]:
+    """Part -> number and folder of its newest whole rows."""
+    try:
+        listed = spark.read.schema(LISTED).parquet(os.path.join(path, "complete"))
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    rows = listed.groupBy("part").agg(F.max(F.struct("number", "folder")).alias("newest")).collect()
+    return {r["part"]: tuple(r["newest"]) for r in rows}
+
+
+def _list_whole(spark: SparkSession, path: str, folders: dict[str, str]) -> None:
+    number = max((n for n, _ in _newest(spark, path).values()), default=0) + 1
+    rows = [(number, folder, part) for part, folder in folders.items()]
+    spark.createDataFrame(rows, LISTED).coalesce(1).write.mode("append").parquet(os.path.join(path, "complete"))
+
+
+def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Make ``df`` the table at ``path``, whatever was there, and return it as read back.
+
+    ``df`` may come from the earlier table. JSON has one object per line. Earlier rows stay in their
+    folders below ``path`` until somebody removes them.
+    """
+    folder = os.path.join("versions", uuid.uuid4().hex)
+    write_table(df, os.path.join(path, folder), fmt)
+    _list_whole(df.sparkSession, path, {"": folder})
+    return read_back(df.sparkSession, os.path.join(path, folder), df, fmt)
+
+
+def current_path(spark: SparkSession, path: str) -> str:
+    """The folder with the newest whole rows of a table that ``replace_table`` wrote."""
+    newest = _newest(spark, path)
+    if "" not in newest:
+        raise FileNotFoundError(f"no whole table at {path}")
+    return os.path.join(path, newest[""][1])
+
+
+def replace_months(df: DataFrame, path: str, month: str = "year_month") -> None:
+    """Replace the months in ``df`` in the table at ``path``; its other months stay as they are."""
+    spark, folder = df.sparkSession, os.path.join("versions", uuid.uuid4().hex)
+    df.write.partitionBy(month).parquet(os.path.join(path, folder))
+    written = spark.read.parquet(os.path.join(path, folder)).select(F.col(month).cast("string")).distinct().collect()
+    _list_whole(spark, path, {r[0]: os.path.join(folder, f"{month}={r[0]}") for r in written})
 
 
-def write_json_report(df: DataFrame, path: str) -> None:
-    """One JSON object per line (per store for the pattern report), to a new path."""
-    df.write.json(path)
+def read_months(spark: SparkSession, path: str, schema: str, month: str = "year_month") -> DataFrame:
+    """The newest rows of each month in a table that ``replace_months`` wrote; ``schema`` is without the month."""
+    tables = [spark.read.schema(schema).parquet(os.path.join(path, folder)).withColumn(month, F.lit(part)) for part, (_, folder) in sorted(_newest(spark, path).items())]
+    return reduce(DataFrame.union, tables) if tables else spark.createDataFrame([], f"{schema}, {month} string")
 
 
 def write_batch(batch: DataFrame, table_path: str, number: int) -> None:
