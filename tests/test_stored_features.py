@@ -121,3 +121,13 @@ def test_evidence_lists_each_raising_line_once(spark):
         [(7, "2024-01", "refund_rate", 3.0), (8, "2024-01", "refund_rate", -3.0)], "employee_id long, year_month string, metric string, zscore double")
     got = outlier_evidence_lines(outliers, lines).collect()
     assert [(r["employee_id"], r["transaction_id"], r["zscore"]) for r in got] == [(7, 1, 3.0)]
+
+
+def test_features_without_a_store_take_the_home_store(spark, data_root, tmp_path):
+    source = os.path.join(data_root, "sf0.001")
+    features = pd.read_parquet(os.path.join(source, "features_employee_monthly.parquet"))
+    features.drop(columns="store_id").to_parquet(tmp_path / "features_employee_monthly.parquet")
+    homes = {int(e): 7 + int(e) % 2 for e in features.employee_id.unique()}
+    pd.DataFrame(homes.items(), columns=["employee_id", "store_id"]).to_parquet(tmp_path / "employee_master.parquet")
+    got = stored_features._rows(spark, str(tmp_path), "features_employee_monthly")
+    assert {r["employee_id"]: r["store_id"] for r in got.collect()} == homes

@@ -61,6 +61,11 @@ def merge_late_lines(
     dated_new = new_lines.where(F.col("employee_id").isNotNull() & F.col("transaction_timestamp").isNotNull())
     touched = dated_new.select("employee_id", features.month_of().alias("year_month")).distinct()
     touched_emps = touched.select("employee_id").distinct()
+    # A range of timestamps is pushed down to the scan, so that only the touched months are read.
+    at = F.col("transaction_timestamp")
+    low, high = dated_new.agg(F.date_trunc("month", F.min(at)), F.add_months(F.trunc(F.max(at), "month"), 1)).first()
+    if low is not None:
+        known_lines = known_lines.where((at >= F.lit(low).cast("timestamp_ntz")) & (at < F.lit(high).cast("timestamp_ntz")))
     # The known lines of the touched employee-months, and all new lines; copies count once.
     known_touched = (
         known_lines.withColumn("year_month", features.month_of()).join(touched, KEYS, "left_semi").drop("year_month")
