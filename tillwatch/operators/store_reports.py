@@ -61,13 +61,13 @@ def store_flag_combinations(lines: DataFrame, settings: RiskSettings = DEFAULT,
     }
     mask = reduce(lambda a, b: a + b, [F.when(holds[s], F.lit(1 << i)).otherwise(F.lit(0)) for i, s in enumerate(SIGNS)])
     exact = distinct_lines(flagged.select(*LINE_KEY, "store_id", mask.alias("carried"))).groupBy("store_id", "carried").agg(F.count(F.lit(1)).alias("n"))
-    sets = F.explode(F.filter(F.sequence(F.lit(0), F.col("carried")), lambda s: s.bitwiseAND(F.col("carried")) == s)).alias("signs")
-    counts = exact.select("store_id", "n", sets).groupBy("store_id", "signs").agg(F.sum("n").alias("line_count"))
-    whole = counts.where("signs = 0").select("store_id", F.col("line_count").alias("lines"))
-    single = F.map_from_entries(F.collect_list(F.struct("signs", "line_count")))
-    shares = counts.where(F.bit_count("signs") == 1).groupBy("store_id").agg(single.alias("single"))
-    several = counts.where(F.bit_count("signs") > 1).join(whole, "store_id").join(shares, "store_id").where(F.col("line_count") >= F.lit(least_share) * F.col("lines"))
-    within = F.filter(F.array(*[F.lit(1 << i) for i in range(len(SIGNS))]), lambda s: s.bitwiseAND(F.col("signs")) == s)
+    sets = F.explode(F.filter(F.sequence(F.lit(0), F.col("carried")), lambda s: s.bitwiseAND(F.col("carried")) == s)).alias("subset")
+    counts = exact.select("store_id", "n", sets).groupBy("store_id", "subset").agg(F.sum("n").alias("line_count"))
+    whole = counts.where("subset = 0").select("store_id", F.col("line_count").alias("lines"))
+    single = F.map_from_entries(F.collect_list(F.struct("subset", "line_count")))
+    shares = counts.where(F.bit_count("subset") == 1).groupBy("store_id").agg(single.alias("single"))
+    several = counts.where(F.bit_count("subset") > 1).join(whole, "store_id").join(shares, "store_id").where(F.col("line_count") / F.col("lines") >= least_share)
+    within = F.filter(F.array(*[F.lit(1 << i) for i in range(len(SIGNS))]), lambda s: s.bitwiseAND(F.col("subset")) == s)
     expected = F.aggregate(within, F.col("lines").cast("double"), lambda e, s: e * F.element_at("single", s) / F.col("lines"))
     names = F.transform(within, lambda s: F.element_at(F.array(*map(F.lit, SIGNS)), (F.log2(s) + 1).cast("int")))
     return several.select("store_id", F.array_join(names, "+").alias("signs"), "line_count", (F.col("line_count") / expected).alias("lift"))
