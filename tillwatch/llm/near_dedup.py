@@ -8,7 +8,8 @@ MATCHES other values are skipped, and the rest are posted under their rarest val
 MATCHES - 1 of them, which any two classes with MATCHES collisions still meet under.
 
 Postings are not expanded into pairs: classes that meet are a group led by the smallest class there
-(see `set_links`). In a group only pairs with MATCHES collisions are compared whole.
+(see `set_links`). Members that are far from their leader meet again in smaller groups, under shingles
+that the leader lacks. In a group only pairs with MATCHES collisions are compared whole.
 """
 
 from __future__ import annotations
@@ -63,7 +64,7 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     classes = classes_of(rows)
     meeting = stored(meetings(classes), "meetings")
     sets = stored(class_sets(docs, classes, meeting.select("node").distinct(), SHINGLE_WORDS), "shingle-sets")
-    found = grouped(rows, classes, links(meeting, sets, LEAST_PERCENT, enough_matches))
+    found = grouped(rows, classes, links(meeting, sets, LEAST_PERCENT, enough_matches, again=True))
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 

@@ -2,8 +2,10 @@
 
 Texts with equal sets are one class, a node. Nodes that may be similar meet in groups, each with a
 leader. A group is never expanded into pairs: members are compared with the leader, which links most
-near copies, and those it doesn't link are compared with the others in blocks of bounded size, as
-products of matrices. Blocks return a spanning forest of their links.
+near copies. Of those it doesn't link, members with much that the leader lacks can only be linked with
+members that have some of the same, so they may meet again under that (see `met_again`). The rest are
+compared with the others in blocks of bounded size, as products of matrices. Blocks return a spanning
+forest of their links.
 """
 
 from __future__ import annotations
@@ -126,17 +128,48 @@ def similar_pairs(a: list[np.ndarray], b: list[np.ndarray], least_percent: int,
     return linked
 
 
-def links(meeting: DataFrame, sets: DataFrame, least_percent: int, likely: Callable | None = None) -> DataFrame:
+def met_again(members: DataFrame) -> DataFrame:
+    """(node, leader): smaller groups, of the members of a group that have a shingle in common which its leader lacks.
+
+    A set linked with x lacks at most a share of x's shingles, `spare`. If x has more than that beyond
+    the leader's, it is `apart`: every set linked with it has some of them too, and the first one in
+    common is among the first `spare` + 1 of both. Texts that only have a template in common with each
+    other therefore part here, however many they are.
+    """
+    split = members.groupBy("leader").agg(F.count(F.lit(1)).alias("n"), F.bool_or("apart").alias("any")).where("n > 1 and any").select("leader")
+    posts = members.join(split, "leader", "left_semi").select("node", "leader", "apart", F.explode("beyond").alias("shingle"))
+    key = ["leader", "shingle"]
+    shared = posts.groupBy(*key).agg(F.min("node").alias("first"), F.max("node").alias("last"), F.bool_or("apart").alias("any")).where("any and first < last")
+    return posts.join(shared.select(*key, "first"), key).select("node", F.col("first").alias("leader")).distinct()
+
+
+def links(meeting: DataFrame, sets: DataFrame, least_percent: int, likely: Callable | None = None, again: bool = False) -> DataFrame:
     """Links (a, b) that connect all nodes that chains of links connect.
 
     meeting: (node, leader), a leader being a member of its own group; sets: (node, shingles).
+    again: let members that are far from their leader meet in smaller groups before blocks are made.
     """
     other = sets.select(F.col("node").alias("leader"), F.col("shingles").alias("others"))
     both = F.size(F.array_intersect("shingles", "others"))
     near = 100 * both >= least_percent * (F.size("shingles") + F.size("others") - both)
     with_leader = meeting.where("node != leader").join(sets, "node").join(other, "leader")
-    members = stored(with_leader.select("node", "leader", near.alias("near"), F.size("shingles").cast("long").alias("size")), "leader-links")
-
+    columns = ["node", "leader", near.alias("near"), F.size("shingles").cast("long").alias("size")]
+    if again:
+        spare = F.floor(F.size("shingles") * (100 - least_percent) / 100).cast("int")
+        beyond = F.slice(F.sort_array(F.array_except("shingles", "others")), F.lit(1), spare + 1)
+        columns += [beyond.alias("beyond"), (F.size("shingles") - both > spare).alias("apart")]
+    members = stored(with_leader.select(*columns), "leader-links")
+    if again:
+        closer = links(stored(met_again(members), "smaller-groups"), sets, least_percent, likely)
+        return closer.union(block_links(members.where("not apart"), sets, least_percent, likely))
+    return block_links(members, sets, least_percent, likely)
+
+
+def block_links(members: DataFrame, sets: DataFrame, least_percent: int, likely: Callable | None) -> DataFrame:
+    """The links with leaders, and a forest of those between members of a group of which one isn't linked with its leader.
+
+    members: (node, leader, near: whether the two are linked, size).
+    """
     # Blocks: each member not linked with its leader meets all others, but not the leader again.
     blocks_of = lambda side: F.greatest(F.ceil(F.count_if(side) / BLOCK_SETS), F.ceil(F.sum(F.when(side, F.col("size")).otherwise(0)) / BLOCK_SHINGLES))
     counts = members.groupBy("leader").agg(blocks_of(F.col("near")).alias("near_blocks"), blocks_of(~F.col("near")).alias("far_blocks"), F.count(F.lit(1)).alias("n")).where("far_blocks > 0 and n > 1")
@@ -148,7 +181,7 @@ def links(meeting: DataFrame, sets: DataFrame, least_percent: int, likely: Calla
     places = F.when(F.col("near"), as_right(True)).otherwise(F.concat(as_left, as_right(False)))
     blocks = placed.select("node", "leader", F.explode(places).alias("place")).select("node", "leader", "place.*").where("near_side or far <= other")
 
-    def block_links(block: pd.DataFrame) -> pd.DataFrame:
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
         sides = [block[block["left"]], block[~block["left"]]]
         if not all(map(len, sides)):
             return pd.DataFrame({"a": [], "b": []}, dtype="int64")
@@ -157,7 +190,7 @@ def links(meeting: DataFrame, sets: DataFrame, least_percent: int, likely: Calla
         found = [(nodes[0][i], nodes[1][j]) for i, j in forest(similar_pairs(a, b, least_percent, likely))]
         return pd.DataFrame(found, columns=["a", "b"]).astype("int64")
 
-    found = blocks.join(sets, "node").groupBy("leader", "far", "near_side", "other").applyInPandas(block_links, "a bigint, b bigint")
+    found = blocks.join(sets, "node").groupBy("leader", "far", "near_side", "other").applyInPandas(compare, "a bigint, b bigint")
     return members.where("near").select(F.col("node").alias("a"), F.col("leader").alias("b")).union(found)
 
 
