@@ -1,9 +1,10 @@
-"""SentencePiece encoding and decoding of whole texts with a BPE model.
+"""SentencePiece encoding and decoding of whole texts, with a unigram or a BPE model.
 
-A forward pass over a word finds, for each prefix, the last piece of that prefix's encoding: the
-one piece that ends there and can stand beside the last piece before it. Scores are 0 or minus
-infinity, so the best path is the only path, and it equals the encoding that merging gives: two
-pieces stand side by side in an encoding exactly if merging their joined text gives them back.
+A forward pass over a word finds, for each prefix, the last piece of that prefix's encoding. With a
+unigram model that is the piece that ends the path of the greatest sum of scores. A BPE model's scores
+only tell the order of merges and can't be added up, so there it is the one piece that ends there and
+can stand beside the last piece before it: two pieces stand side by side in an encoding exactly if
+merging their joined text gives them back.
 Distinct words are sorted, which is a depth-first walk of their trie, and the forward states of a
 prefix that two words share are computed once.
 """
@@ -28,20 +29,31 @@ MARK = "▁"
 #: A task remembers so many words at most, to bound its memory.
 KEPT_WORDS = 500_000
 NEVER = 1 << 60
+#: A letter that is no piece scores so much less than the worst piece.
+UNKNOWN_PENALTY = 10.0
 
 
 class Pieces:
-    """A BPE model with byte fallback, read from a .model file."""
+    """A unigram or BPE model with byte fallback, read from a .model file.
+
+    A model is a BPE one if all its scores are whole numbers: they number the merges. Of paths whose sums
+    differ only by rounding, another may be taken than by a sum over the whole text.
+    """
 
     def __init__(self, path: str):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        if model.unk_id() in self.bytes:
+            raise ValueError("this model has no pieces for single bytes")
         self.texts = [model.id_to_piece(i) for i in range(model.vocab_size())]
         own = [i for i in range(len(self.texts)) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         self.ids = {self.texts[i]: i for i in own}
         #: Places in the order in which pieces are merged: the best score first.
         self.order = {self.texts[i]: n for n, i in enumerate(sorted(own, key=lambda i: -model.get_score(i)))}
         self.joined: dict[str, tuple[str, ...]] = {}
+        scores = {self.texts[i]: model.get_score(i) for i in own}
+        self.scores = {} if all(x.is_integer() for x in scores.values()) else scores
+        self.unknown = min(scores.values()) - UNKNOWN_PENALTY
         if any(MARK in piece.lstrip(MARK) or "\n" in piece for piece in self.ids):
             raise ValueError("a piece of this model spans two words")
         self.longest = max(map(len, self.ids))
@@ -94,14 +106,25 @@ class Pieces:
                 return piece
         raise AssertionError("some piece always fits: merging ends")
 
+    def best_piece(self, word: str, end: int, sums: list[float]) -> str:
+        """The last piece of the best path to `end`; of equal paths, the longest such piece. Adds the path's sum to `sums`."""
+        best, found = -float("inf"), ""
+        for start in range(max(0, end - self.longest), end):
+            piece = word[start:end]
+            score = self.scores.get(piece, self.unknown if start == end - 1 else None)
+            if score is not None and sums[start] + score > best:
+                best, found = sums[start] + score, piece
+        sums.append(best)
+        return found
+
     def encode_sorted(self, words: list[str]):
         """The ids of each of the sorted words."""
-        last, before = [""], ""  # last[i]: the last piece of the encoding of the first i letters
+        last, sums, before = [""], [0.0], ""  # last[i]: the last piece of the encoding of the first i letters
         for word in words:
             shared = len(os.path.commonprefix((word, before)))
-            del last[shared + 1 :]
+            del last[shared + 1 :], sums[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                last.append(self.last_piece(word, end, last))
+                last.append(self.best_piece(word, end, sums) if self.scores else self.last_piece(word, end, last))
             before, found, at = word, [], len(word)
             while at:
                 found.append(last[at])
