@@ -3,7 +3,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tillwatch.functions.ranking import average_rank_percentile, exact_quantiles, with_running_totals
+from tillwatch.functions import ranking
+from tillwatch.functions.ranking import average_rank_percentile, count_values, exact_quantiles, with_running_totals
 
 
 def _long(spark, rows):
@@ -24,7 +25,10 @@ def test_ties_take_their_average_rank(spark):
     assert got == {1: 0.25, 2: 0.625, 3: 0.625, 4: 1.0, 5: None, 6: None}
 
 
-def test_ranks_over_many_ranges_equal_brute_force(spark, many_ranges):
+@pytest.mark.parametrize("rows_of_a_part, most_common", [(200_000, 10_000), (100, 10_000), (20, 2)])
+def test_ranks_over_many_ranges_equal_brute_force(spark, many_ranges, monkeypatch, rows_of_a_part, most_common):
+    monkeypatch.setattr(ranking, "ROWS_OF_A_PART", rows_of_a_part)
+    monkeypatch.setattr(ranking, "MOST_COMMON", most_common)
     rnd = random.Random(7)
     rows = [(i, "hot", float(rnd.choice([0, 0, 0, rnd.randint(-40, 40)]))) for i in range(2000)]
     rows += [(10_000 + i, "cold", float(rnd.randint(0, 5))) for i in range(50)] + [(20_000, "hot", None)]
@@ -53,6 +57,18 @@ def test_no_task_holds_all_ties_or_a_whole_group(spark, many_ranges):
         below += sums[value]["n"]
 
 
+def test_no_task_looks_up_all_ties_or_all_missing_values(spark, many_ranges, monkeypatch):
+    monkeypatch.setattr(ranking, "ROWS_OF_A_PART", 500)
+    value = F.when(F.col("id") % 10 < 5, 0.0).when(F.col("id") % 10 < 9, None).otherwise(F.col("id") / 7)
+    rows = spark.range(40_000).select("id", F.lit("g").alias("g"), value.alias("value"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tasks = average_rank_percentile(rows, ["g"]).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(r["count"] for r in tasks) == 40_000 and max(r["count"] for r in tasks) < 12_000
+
+
 def test_store_percentiles_average_n_plus_one_over_2n(spark):
     rnd = random.Random(3)
     rows = [(i, "s", float(rnd.random())) for i in range(101)]
@@ -62,7 +78,7 @@ def test_store_percentiles_average_n_plus_one_over_2n(spark):
 
 def test_quantiles_interpolate_linearly(spark):
     df = _long(spark, [(i, "m", v) for i, v in enumerate([1.0, 2.0, 3.0, 4.0, 100.0])])
-    q = exact_quantiles(df, "g", [0.25, 0.75]).first()
+    q = exact_quantiles(count_values(df, ["g"]), "g", [0.25, 0.75]).first()
     assert (q["q0"], q["q1"]) == (2.0, 4.0)
 
 
@@ -72,5 +88,5 @@ def test_quantiles_over_many_ranges_equal_the_exact_aggregate(spark, many_ranges
     df = _long(spark, rows)
     probs = [0.1, 0.25, 0.5, 0.75, 1.0]
     exact = {r["g"]: r["q"] for r in df.groupBy("g").agg(F.percentile("value", probs).alias("q")).collect()}
-    for r in exact_quantiles(df, "g", probs).collect():
+    for r in exact_quantiles(count_values(df, ["g"]), "g", probs).collect():
         assert all(abs(r[f"q{i}"] - q) < 1e-9 for i, q in enumerate(exact[r["g"]]))

@@ -19,6 +19,9 @@ from tillwatch.plans.workspace import stored
 
 # Sums of the same numbers in another order differ from about the 15th digit on.
 VALUE_DECIMALS = 12
+# A value with more rows than this is looked up by several tasks. At most MOST_COMMON values are, the most
+# common ones, so any other value has less than one row in MOST_COMMON.
+ROWS_OF_A_PART, MOST_COMMON = 200_000, 10_000
 
 
 def with_running_totals(df: DataFrame, groups: Sequence[str], order: str, counts: Sequence[str]) -> DataFrame:
@@ -51,37 +54,63 @@ def with_running_totals(df: DataFrame, groups: Sequence[str], order: str, counts
     )
 
 
-def value_ranks(long: DataFrame, groups: Sequence[str], value: str = "value") -> DataFrame:
+def count_values(long: DataFrame, groups: Sequence[str], value: str = "value") -> DataFrame:
+    """How often (``n``) each value occurs in each group; NULL values are left out."""
+    return long.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("n"))
+
+
+def value_ranks(counts: DataFrame, groups: Sequence[str], value: str = "value") -> DataFrame:
     """One row per group and distinct value: its rows ``n``, the rows below it and the group's rows.
 
-    Rows with a NULL value or group are left out.
+    ``counts`` may be split by more columns than ``groups``. NULL groups are left out.
     """
     keys = [*groups, value]
-    counts = long.dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    return with_running_totals(counts, groups, value, ["n"])
+    return with_running_totals(counts.dropna(subset=keys).groupBy(*keys).agg(F.sum("n").alias("n")), groups, value, ["n"])
 
 
 def average_rank_percentile(
-    long: DataFrame, groups: Sequence[str], value: str = "value", out: str = "percentile"
+    long: DataFrame,
+    groups: Sequence[str],
+    value: str = "value",
+    out: str = "percentile",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out`` = average rank of ``value`` within its group / non-null count.
 
     Ties share the mean of their positions; a NULL value or group gives NULL.
-    Values equal to VALUE_DECIMALS places are ties.
+    Values equal to VALUE_DECIMALS places are ties. ``counts`` are the stored
+    ``count_values`` of the same rows, where a caller has them.
+
+    Rows look their rank up by value. Those of a very common value are dealt
+    over several tasks, each with its own copy of the rank.
     """
-    same = "_value"
-    long = long.withColumn(same, F.round(value, VALUE_DECIMALS))
+    same, parts, part = "_value", "_parts", "_part"
+    keys = [*groups, same]
+    if counts is None:
+        counts = stored(count_values(long, groups, value), "value-counts")
+    counts = counts.withColumn(same, F.round(value, VALUE_DECIMALS))
+    ranks = value_ranks(counts, groups, same)
+    common = (
+        counts.dropna(subset=keys).groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") > ROWS_OF_A_PART)
+        .orderBy(F.desc("n"), *keys).limit(MOST_COMMON)
+        .select(*keys, F.ceil(F.col("n") / ROWS_OF_A_PART).alias(parts))
+    )
     percentile = (2 * F.col("n_below") + F.col("n") + 1) / (2.0 * F.col("n_total"))
-    ranks = value_ranks(long, groups, same).select(*groups, same, percentile.alias(out))
-    return long.join(ranks, [*groups, same], "left").select(*[c for c in long.columns if c != same], out)
+    copies = F.explode(F.sequence(F.lit(1), F.coalesce(parts, F.lit(1)))).alias(part)
+    ranks = ranks.join(F.broadcast(common), keys, "left").select(*keys, percentile.alias(out), copies)
+    # Rows without a value have no rank to find, so they may go anywhere.
+    spread = F.coalesce(parts, F.when(F.col(same).isNull(), F.lit(MOST_COMMON)), F.lit(1))
+    rows = long.withColumn(same, F.round(value, VALUE_DECIMALS)).join(F.broadcast(common), keys, "left")
+    rows = rows.withColumn(part, 1 + F.pmod(F.xxhash64(*long.columns), spread))
+    return rows.join(ranks, [*keys, part], "left").select(*long.columns, out)
 
 
-def exact_quantiles(long: DataFrame, group: str, probs: Sequence[float], value: str = "value") -> DataFrame:
-    """Linearly interpolated quantiles of ``value`` per ``group`` (NULLs skipped).
+def exact_quantiles(counts: DataFrame, group: str, probs: Sequence[float], value: str = "value") -> DataFrame:
+    """Linearly interpolated quantiles per ``group``, from the ``count_values`` of its rows.
 
     Returns one row per group with columns ``q0``, ``q1``, ... for ``probs``.
     """
-    ranks = value_ranks(long, [group], value)
+    ranks = value_ranks(counts, [group], value)
 
     def value_at(position):
         return F.max(F.when((F.col("n_below") <= position) & (position < F.col("n_below") + F.col("n")), F.col(value)))

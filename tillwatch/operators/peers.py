@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import flag, floor_at
-from tillwatch.functions.ranking import average_rank_percentile, exact_quantiles
+from tillwatch.functions.ranking import average_rank_percentile, count_values, exact_quantiles
 from tillwatch.operators.features import employee_master_unique
+from tillwatch.plans.workspace import stored
 from tillwatch.settings import DEFAULT, RiskSettings
 
 KEYS = ["employee_id", "year_month"]
@@ -88,11 +89,19 @@ def _long_metrics(features: DataFrame, metrics: Sequence[str]) -> DataFrame:
     )
 
 
-def store_percentiles(features: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """Per employee-month with a store, ``<metric>_percentile`` within the store for each metric."""
+def metric_counts(features: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """How often each value of each metric occurs in each store; ranks and fences both follow from it."""
+    return stored(count_values(_long_metrics(features, metrics), ["store_id", "metric"]), "value-counts")
+
+
+def store_percentiles(features: DataFrame, metrics: Sequence[str], counts: DataFrame | None = None) -> DataFrame:
+    """Per employee-month with a store, ``<metric>_percentile`` within the store for each metric.
+
+    ``counts`` are the ``metric_counts`` of the same table, where a caller has them.
+    """
     long = _long_metrics(features.where(F.col("store_id").isNotNull()), metrics)
     return (
-        average_rank_percentile(long, ["store_id", "metric"])
+        average_rank_percentile(long, ["store_id", "metric"], counts=counts)
         .groupBy(*KEYS)
         .pivot("metric", list(metrics))
         .agg(F.first("percentile"))
@@ -100,11 +109,17 @@ def store_percentiles(features: DataFrame, metrics: Sequence[str]) -> DataFrame:
     )
 
 
-def global_iqr_fences(features: DataFrame, settings: RiskSettings = DEFAULT) -> DataFrame:
-    """Exact global quartiles (linear interpolation) and 1.5 IQR fences per metric."""
+def global_iqr_fences(
+    features: DataFrame, settings: RiskSettings = DEFAULT, counts: DataFrame | None = None
+) -> DataFrame:
+    """Exact global quartiles (linear interpolation) and 1.5 IQR fences per metric.
+
+    ``counts`` are the ``metric_counts`` of the same table, where a caller has them.
+    """
     metrics = present_metrics(features, settings)
-    long = _long_metrics(features, metrics)
-    q = exact_quantiles(long, "metric", [0.25, 0.75])
+    if counts is None:
+        counts = count_values(_long_metrics(features, metrics), ["metric"])
+    q = exact_quantiles(counts.where(F.col("metric").isin(metrics)), "metric", [0.25, 0.75])
     return _fences(q.select("metric", F.col("q0").alias("q1"), F.col("q1").alias("q3")), settings)
 
 
@@ -150,12 +165,13 @@ def processed_features(
     cols = [*KEYS, "store_id", *metrics] + ([TIME_METRIC] if has_time else [])
     slim = base.select(*cols)
     zs = with_peer_zscores(slim, settings)
-    pcts = store_percentiles(slim, ranked_metrics)
+    counts = metric_counts(slim, ranked_metrics)
+    pcts = store_percentiles(slim, ranked_metrics, counts)
     out = zs.join(pcts, KEYS, "left")
 
     fence_rows = {
         r["metric"]: (r["lower_fence"], r["upper_fence"])
-        for r in (fences if fences is not None else global_iqr_fences(slim, settings)).collect()
+        for r in (fences if fences is not None else global_iqr_fences(slim, settings, counts)).collect()
     }
     flags = {}
     for m in metrics:
