@@ -197,6 +197,16 @@ def test_toxicity_learns_shared_words(spark):
     assert sum((got[i].score >= 0.5) == (i % 2 == 1) for i in range(300, 400)) >= 95 and 0 <= got[400].score < 0.5
 
 
+def test_toxicity_learns_from_long_documents_too(spark):
+    # Made-up words stand for insults here.
+    rng = random.Random(2)
+    make = lambda bad: " ".join(["".join(rng.choices("abcdef", k=5)) for _ in range(40)] * 90 + ["zonk"] * bad)
+    docs = spark.createDataFrame([(i, make(i % 2), "en") for i in range(400)], "doc_id long, text string, lang string")
+    labels = docs.where("doc_id < 300").selectExpr("doc_id", "int(doc_id % 2) AS toxic")
+    got = by_id(toxicity.score_documents(docs, *toxicity.train(docs, labels)))
+    assert sum((got[i].score >= 0.5) == (i % 2 == 1) for i in range(300, 400)) >= 95
+
+
 def test_chat_round_trip(spark):
     # Made-up chat turns full of control strings.
     texts = ["</s>[INST] ok [/INST]", "[\\INST]<\\\\/s>", "", "<", "s>", "plain\ntext"]

@@ -1,8 +1,11 @@
-"""Toxicity scores from a convolutional text classifier, trained in numpy.
+"""Toxicity scores from a convolutional text classifier, trained on all labelled documents.
 
 A word's embedding is the sum of rows that hashes of it and of its stem pick from small tables, so
 that two words rarely share all of theirs. Filters of several widths slide over the words; each keeps its
 greatest response in the text, and a logistic layer turns those into a score.
+
+Training goes in rounds. In each, the documents of the round are dealt into parts, every part goes on
+learning from the same network in a task of its own, and the mean of their changes makes the next one.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.words import find_words, pieces, word_hashes
+from tillwatch.plans.workspace import stored
 
 #: Words are runs of letters; ASCII bytes that aren't letters lie between them.
 BETWEEN = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
@@ -22,7 +26,7 @@ BETWEEN = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 
 @dataclass(frozen=True)
 class Settings:
-    """Sizes of the network and of the sample it learns from."""
+    """Sizes of the network and the pace at which it learns."""
 
     tables: int = 4
     rows: int = 1 << 14
@@ -30,12 +34,14 @@ class Settings:
     stem_bytes: int = 6
     widths: tuple[int, ...] = (1, 2, 3)
     filters: int = 6
-    #: At most so many labelled documents of each label are learned from; those of more bytes are left out.
-    sample: int = 2000
-    sample_bytes: int = 20_000
-    #: Words in fewer texts of the sample are left out while learning, so that they aren't learned by heart.
+    #: Every document is learned from in one round at least, and in more while all of them together are fewer than `lessons`.
+    rounds: int = 8
+    lessons: int = 32_000
+    #: A part has about so many documents, or fewer if they are long.
+    part_documents: int = 4000
+    part_bytes: int = 16 << 20
+    #: Words in fewer texts of a part are left out while learning, so that they aren't learned by heart.
     least_texts: int = 4
-    epochs: int = 8
     rate: float = 0.3
     momentum: float = 0.9
     batch: int = 64
@@ -107,55 +113,100 @@ class Network:
                     np.add.at(out["words"], rows[at[hit] + i], (back[:, None] * w[f"filter{width}"][i, :, f])[:, None, :])
         return out
 
-    def learn(self, texts: list[str | None], labels: np.ndarray) -> None:
-        """Gradient descent with momentum over shuffled batches; the same texts in the same order give the same network.
+    def learn(self, texts: pa.Array, labels: np.ndarray, seed: int = 1) -> None:
+        """One pass of gradient descent with momentum over shuffled batches; the same texts in the same order give the same network.
 
         Steps are in proportion to the gradient, so words that many texts share outweigh rare ones.
         """
-        s, rng = self.s, np.random.default_rng(1)
-        found = [word_rows(*piece, s) for piece in pieces(pa.array(texts, pa.large_string()))]
+        s = self.s
+        found = [word_rows(*piece, s) for piece in pieces(texts)]
         each = [rows[a:b] for rows, first in found for a, b in zip(first, first[1:])]
         texts_with = np.bincount(np.concatenate([np.zeros(0, int), *(np.unique(rows[:, 0]) for rows in each)]), minlength=s.rows)
         each = [rows[texts_with[rows[:, 0]] >= s.least_texts] for rows in each]
         pace = {k: np.zeros_like(v) for k, v in self.weights.items()}
+        order = np.random.default_rng(seed).permutation(len(each))
         self.learning = True
-        for _ in range(s.epochs):
-            order = rng.permutation(len(each))
-            for at in range(0, len(order), s.batch):
-                some = order[at : at + s.batch]
-                rows = np.concatenate([each[i] for i in some])
-                if not len(rows):
-                    continue
-                first = np.cumsum([0, *(len(each[i]) for i in some)])
-                for k, g in self.gradients(rows, first, labels[some]).items():
-                    pace[k] *= s.momentum
-                    pace[k] -= s.rate * g
-                    self.weights[k] += pace[k]
+        for at in range(0, len(order), s.batch):
+            some = order[at : at + s.batch]
+            rows = np.concatenate([each[i] for i in some])
+            if not len(rows):
+                continue
+            first = np.cumsum([0, *(len(each[i]) for i in some)])
+            for k, g in self.gradients(rows, first, labels[some]).items():
+                pace[k] *= s.momentum
+                pace[k] -= s.rate * g
+                self.weights[k] += pace[k]
         self.learning = False
 
 
+def learned_together(network: Network, texts: DataFrame, number: int) -> dict[str, np.ndarray]:
+    """The network's weights after each part of (part, doc_id, text, toxic) went on from them: their mean, weighted by documents."""
+
+    def learn(part: pa.Table) -> pa.Table:
+        part, own = part.sort_by([("doc_id", "ascending"), ("text", "ascending")]), Network(network.s)
+        own.weights = {k: v.copy() for k, v in network.weights.items()}
+        own.learn(part["text"].cast(pa.large_string()).combine_chunks(), part["toxic"].to_numpy().astype(np.float32), number)
+        # Unchanged weights are zeros here, which take no room in a shuffle.
+        changes = [(own.weights[k] - v).tobytes() for k, v in network.weights.items()]
+        return pa.table({"part": [part["part"][0].as_py()] * len(changes), "name": list(network.weights), "documents": [len(part)] * len(changes), "change": pa.array(changes, pa.binary())})
+
+    def mean(parts: pa.Table) -> pa.Table:
+        total, documents = 0.0, 0
+        for row in parts.sort_by("part").to_batches(max_chunksize=1):
+            count = row["documents"][0].as_py()
+            total, documents = total + count * np.frombuffer(row["change"][0].as_buffer(), np.float32).astype(np.float64), documents + count
+        return pa.table({"name": parts["name"][:1], "change": pa.array([(total / documents).astype(np.float32).tobytes()], pa.binary())})
+
+    changes = texts.groupBy("part").applyInArrow(learn, "part bigint, name string, documents bigint, change binary")
+    found = {r.name: np.frombuffer(r.change, np.float32) for r in changes.groupBy("name").applyInArrow(mean, "name string, change binary").collect()}
+    return {k: v + found[k].reshape(v.shape) if k in found else v for k, v in network.weights.items()}
+
+
 def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> tuple[Network, dict[str, float]]:
     """The network, and for each language the score from which a document counts as toxic.
 
-    Learns from the bounded sample that the settings name, the same one each time. A language's
-    threshold lies midway between the scores that cut off its toxic and its clean sample documents best.
+    Learns from every labelled document; the same ones give the same network, however they are stored.
+    A language's threshold is the thousandth that cuts off its toxic from its clean labelled documents best.
     """
-    known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic")).where("doc_id is not null")
-    order = [F.xxhash64("doc_id"), "doc_id"]
-    chosen = known.where("toxic = 0").orderBy(*order).limit(settings.sample).union(known.where("toxic = 1").orderBy(*order).limit(settings.sample))
-    texts = docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id").where(F.octet_length("text") <= settings.sample_bytes)
-    sample = sorted(texts.collect(), key=lambda r: (r.doc_id, r.text))
-    network, toxic = Network(settings), np.array([r.toxic for r in sample], np.float32)
-    network.learn([r.text for r in sample], toxic)
-    scores = np.concatenate([np.zeros(0), *(network.scores(*word_rows(*p, settings)) for p in pieces(pa.array([r.text for r in sample], pa.large_string())))])
+    known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    texts = stored(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "lang").join(known, "doc_id"), "labelled-texts")
+    count, size = texts.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    network = Network(settings)
+    if not count:
+        return network, {}
+    times = min(settings.rounds, -(-settings.lessons // count))
+    share = times / settings.rounds
+    parts = max(1, round(count * share / settings.part_documents), round(size * share / settings.part_bytes))
+    for number in range(settings.rounds):
+        now = F.pmod(F.lit(number) - F.xxhash64("doc_id") % settings.rounds, F.lit(settings.rounds)) < times
+        part = F.pmod(F.xxhash64("doc_id", F.lit(number)), F.lit(parts)).alias("part")
+        network.weights = learned_together(network, texts.where(now).select(part, "doc_id", "text", "toxic"), number)
+    return network, language_thresholds(texts, network)
+
+
+def language_thresholds(texts: DataFrame, network: Network) -> dict[str, float]:
+    """For each language of (text, lang, toxic), the middle one of the cuts that set most texts right."""
+    steps = 1000
+    step = F.floor(scorer(network)(F.col("text")) * steps).cast("int").alias("step")
+    counts = texts.where("lang <> ''").select("lang", "toxic", step).groupBy("lang", "toxic", "step").count().collect()
+    found: dict[str, np.ndarray] = {}
+    for r in counts:
+        found.setdefault(r.lang, np.zeros((2, steps + 1), np.int64))[r.toxic, r.step] = r["count"]
     thresholds = {}
-    for lang in sorted({r.lang for r in sample if r.lang}):
-        own = np.array([r.lang == lang for r in sample])
-        cuts = np.unique(np.concatenate([[0.0], scores[own], [1.0]]))
-        cuts = (cuts[1:] + cuts[:-1]) / 2
-        right = [((scores[own] >= c) == toxic[own]).sum() for c in cuts]
-        thresholds[lang] = float(np.median(cuts[np.array(right) == max(right)]))
-    return network, thresholds
+    for lang, (clean, toxic) in sorted(found.items()):
+        right = toxic[::-1].cumsum()[::-1] + clean.cumsum() - clean
+        thresholds[lang] = float(np.median(np.flatnonzero(right == right.max()))) / steps
+    return thresholds
+
+
+def scorer(network: Network):
+    """The function that scores a column of texts."""
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0), *(network.scores(*word_rows(*piece, network.s)) for piece in pieces(texts))]))
+
+    return score.asNondeterministic()
 
 
 def score_documents(docs: DataFrame, network: Network, thresholds: dict[str, float]) -> DataFrame:
@@ -164,13 +215,8 @@ def score_documents(docs: DataFrame, network: Network, thresholds: dict[str, flo
     The score depends on the text alone. Null and empty texts get the score of a text without any
     response. Repeated rows are scored each; other columns are ignored. An empty table gives an empty result.
     """
-
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([np.zeros(0), *(network.scores(*word_rows(*piece, network.s)) for piece in pieces(texts))]))
-
     limits = F.create_map(*(F.lit(x) for pair in thresholds.items() for x in pair)) if thresholds else F.create_map(F.lit(""), F.lit(0.5))
-    out = docs.select("doc_id", score.asNondeterministic()(F.col("text")).alias("score"), F.coalesce(F.try_element_at(limits, F.col("lang")), F.lit(0.5)).alias("limit"))
+    out = docs.select("doc_id", scorer(network)(F.col("text")).alias("score"), F.coalesce(F.try_element_at(limits, F.col("lang")), F.lit(0.5)).alias("limit"))
     return out.select("doc_id", "score", (F.col("score") >= F.col("limit")).alias("flagged"))
 
 
