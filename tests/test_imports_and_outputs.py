@@ -102,3 +102,9 @@ def test_sums_in_another_order_are_ties(spark):
     scored = spark.createDataFrame([(1, 100 * one, 1), (2, 100 * other, 1), (3, 5.0, 0)], "employee_id long, risk_score double, ground_truth int")
     curve = evaluation.tradeoff_curve(scored)
     assert sorted((r["threshold"], r["true_positives"]) for r in curve.collect()) == [(5.0, 2), (100 * min(one, other), 2)]
+
+
+def test_a_long_partition_is_written_as_several_csv_files(spark, tmp_path):
+    sinks.write_table(spark.range(0, 1_200_000, 1, 1), str(tmp_path / "t"), "csv")
+    read = spark.read.options(header=True, multiLine=True).csv(str(tmp_path / "t"))
+    assert len(read.inputFiles()) == 3 and read.distinct().count() == 1_200_000
