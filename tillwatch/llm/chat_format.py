@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-EVENTS = "conv_id bigint, turn int, message bigint, seq int, kind string, role string, text string"
+EVENTS = "conv_id bigint, turn bigint, message bigint, seq int, kind string, role string, text string"
 CONTROL = re.compile(r"([<\[])(\\*)(/?(?:s>|INST\]))")
 ESCAPED = re.compile(r"([<\[])\\(\\*)(/?(?:s>|INST\]))")
 RENDERED = re.compile(r"(?:<s>|\[INST\])(?P<role>[^\n]*)\n(?P<text>.*?)(?:</s>|\[/INST\])", re.DOTALL)
@@ -89,7 +89,7 @@ def format_conversations(events: DataFrame) -> DataFrame:
             at += len(rendered)
 
         def batch() -> pa.RecordBatch:
-            kinds = [pa.int64(), pa.int32(), pa.string(), pa.int64(), pa.int64()]
+            kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64()]
             columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
             rows.clear()
             return pa.RecordBatch.from_arrays(columns, ["conv_id", "turn", "rendered", "learn_from", "learn_to"])
@@ -114,7 +114,7 @@ def format_conversations(events: DataFrame) -> DataFrame:
             yield batch()
 
     ordered = events.select(*names).repartition("conv_id").sortWithinPartitions("conv_id", "turn", "message", "seq")
-    return ordered.mapInArrow(fold, "conv_id bigint, turn int, rendered string, learn_from bigint, learn_to bigint")
+    return ordered.mapInArrow(fold, "conv_id bigint, turn bigint, rendered string, learn_from bigint, learn_to bigint")
 
 
 def read_conversations(formatted: DataFrame) -> DataFrame:
