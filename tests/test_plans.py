@@ -5,7 +5,9 @@ import re
 
 import pytest
 
+from tillwatch.operators import peers
 from tillwatch.plans import jobs
+from tillwatch.settings import PEER_METRICS
 
 PLAN_JOBS = [
     "employee_monthly_totals",
@@ -36,3 +38,12 @@ def test_sale_line_scan_prunes_columns_and_pushes_filters(spark, data_root):
     scanned = re.search(r"FileScan parquet [^\[]*\[([^\]]*)\]", plan).group(1)
     assert "line_note" not in scanned and "sku" not in scanned and "ingested_at" not in scanned
     assert "employee_id" in scanned
+
+
+def test_one_shuffle_ranks_all_metrics_of_small_stores(spark):
+    columns = "store_id % 7 AS employee_id, '2024-01' AS year_month, store_id"
+    rows = spark.range(100).withColumnRenamed("id", "store_id").selectExpr(*columns.split(", "), *[f"rand(1) AS {m}" for m in (*PEER_METRICS, peers.TIME_METRIC)])
+    fences = peers.global_iqr_fences(rows)
+    plan = _plan(peers.processed_features(rows, None, fences=fences))
+    # One for the ranks, and one for each side of the stores' means and deviations.
+    assert plan.count("Exchange hashpartitioning") <= 3

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions import ranking
 from tillwatch.functions.ranking import average_rank_percentile, count_values, exact_quantiles, with_running_totals
+from tillwatch.operators import peers
 
 
 def _long(spark, rows):
@@ -90,3 +91,19 @@ def test_quantiles_over_many_ranges_equal_the_exact_aggregate(spark, many_ranges
     exact = {r["g"]: r["q"] for r in df.groupBy("g").agg(F.percentile("value", probs).alias("q")).collect()}
     for r in exact_quantiles(count_values(df, ["g"]), "g", probs).collect():
         assert all(abs(r[f"q{i}"] - q) < 1e-9 for i, q in enumerate(exact[r["g"]]))
+
+
+def test_large_and_small_stores_are_ranked_alike(spark, monkeypatch):
+    # Ties, missing values, rows without a store, and one store that is larger than the other.
+    rows = [(i, "2024-01", 1 if i < 9 else 2 if i < 12 else None, None if i % 5 == 4 else float(i % 4)) for i in range(14)]
+    features = spark.createDataFrame(rows, "employee_id long, year_month string, store_id long, refund_rate double")
+    expected = {}
+    for employee, _, store, value in rows:
+        peers_of = [v for _, _, s, v in rows if s == store and v is not None]
+        below, equal = sum(v < value for v in peers_of) if value is not None else 0, peers_of.count(value)
+        expected[employee] = None if store is None or value is None else (2 * below + equal + 1) / (2 * len(peers_of))
+    for limit in (100, 5, 1):
+        monkeypatch.setattr(peers, "ROWS_OF_A_STORE", limit)
+        got = peers.with_store_percentiles(features, ["refund_rate"])
+        assert got.columns == [*features.columns, "refund_rate_percentile"]
+        assert {r["employee_id"]: r["refund_rate_percentile"] for r in got.collect()} == pytest.approx(expected)
