@@ -229,3 +229,14 @@ def test_empty_tables(spark, docs):
     for found in (exact_dedup.group_copies(none), near_dedup.group_near_copies(none), source_mix.document_shares(none), quality.judge_documents(none), token_counts.document_tokens(none, f"{folder}/byte_bpe_50k.json"),
                   sentence_pieces.encode_documents(none, f"{folder}/piece_bpe_32k.model"), personal_data.find_personal_data(none, personal_data.train(none))):
         assert found.count() == 0
+
+
+def test_each_pair_of_pieces_is_tried_once(monkeypatch):
+    tried, fits = [], sentence_pieces.Pieces.fits
+    monkeypatch.setattr(sentence_pieces.Pieces, "fits", lambda self, *pair: tried.append(pair) or fits(self, *pair))
+    model = sentence_pieces.model_path()
+    words = sorted({a + b + c for a in ("un", "re", "日", "x\0") for b in ("do", "load", "print") for c in ("", "ing", "ed", "\0")})
+    ids = list(sentence_pieces.Pieces(model).encode_sorted(words))
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    assert ids == [library.encode("\n" + word)[2:] for word in words]
+    assert len(tried) == len(set(tried)) > 0

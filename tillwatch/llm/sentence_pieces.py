@@ -28,6 +28,8 @@ from tillwatch.llm.words import cut_texts, pieces
 MARK = "▁"
 #: A task remembers so many words at most, to bound its memory.
 KEPT_WORDS = 500_000
+#: And of so many pairs of pieces whether they stand side by side; most words are made of the same pairs.
+KEPT_PAIRS = 1 << 18
 NEVER = 1 << 60
 #: A letter that is no piece scores so much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
@@ -54,6 +56,9 @@ class Pieces:
         scores = {self.texts[i]: model.get_score(i) for i in own}
         self.scores = {} if all(x.is_integer() for x in scores.values()) else scores
         self.unknown = min(scores.values()) - UNKNOWN_PENALTY
+        #: The letters and the pieces that merging gives, numbered; letters that are no pieces join when first met.
+        self.numbers = {} if self.scores else {piece: i for piece, i in self.ids.items() if len(piece) == 1 or self.halves(piece)}
+        self.side_by_side: dict[int, bool] = {}
         if any(MARK in piece.lstrip(MARK) or "\n" in piece for piece in self.ids):
             raise ValueError("a piece of this model spans two words")
         self.longest = max(map(len, self.ids))
@@ -99,37 +104,73 @@ class Pieces:
                 latest, right = b + 1, self.halves(right)[0]
         return False
 
-    def last_piece(self, word: str, end: int, last: list[str]) -> str:
-        for start in range(end - 1, max(0, end - self.longest) - 1, -1):
-            piece = word[start:end]
-            if (start == end - 1 or (piece in self.ids and self.halves(piece))) and (start == 0 or self.fits(last[start], piece)):
-                return piece
-        raise AssertionError("some piece always fits: merging ends")
-
-    def best_piece(self, word: str, end: int, sums: list[float]) -> str:
-        """The last piece of the best path to `end`; of equal paths, the longest such piece. Adds the path's sum to `sums`."""
-        best, found = -float("inf"), ""
-        for start in range(max(0, end - self.longest), end):
-            piece = word[start:end]
-            score = self.scores.get(piece, self.unknown if start == end - 1 else None)
-            if score is not None and sums[start] + score > best:
-                best, found = sums[start] + score, piece
-        sums.append(best)
-        return found
+    def add_last_pieces(self, word: str, last: list[str], numbers: list[int]) -> None:
+        """Add the last piece of the encoding of each further prefix of the word to `last`, and its number to `numbers`."""
+        known, pairs, longest = self.numbers, self.side_by_side, self.longest
+        for end in range(len(last), len(word) + 1):
+            for start in range(end - 1, (end - longest if end > longest else 0) - 1, -1):
+                piece = word[start:end]
+                number = known.get(piece)
+                if number is None:
+                    if start < end - 1:
+                        continue
+                    number = known[piece] = len(self.texts) + ord(piece)
+                if start:
+                    pair = numbers[start] << 32 | number
+                    fits = pairs.get(pair)
+                    if fits is None:
+                        if len(pairs) >= KEPT_PAIRS:
+                            pairs.clear()
+                        fits = pairs[pair] = self.fits(last[start], piece)
+                    if not fits:
+                        continue
+                last.append(piece)
+                numbers.append(number)
+                break
+            else:
+                raise AssertionError("some piece always fits: merging ends")
+
+    def add_best_pieces(self, word: str, last: list[str], sums: list[float]) -> None:
+        """Add the last piece of the best path to each further prefix of the word to `last`, and the path's sum to `sums`.
+
+        Of equal paths, the one with the longest such piece.
+        """
+        for end in range(len(last), len(word) + 1):
+            best, found = -float("inf"), ""
+            for start in range(max(0, end - self.longest), end):
+                piece = word[start:end]
+                score = self.scores.get(piece, self.unknown if start == end - 1 else None)
+                if score is not None and sums[start] + score > best:
+                    best, found = sums[start] + score, piece
+            last.append(found)
+            sums.append(best)
+
+    @staticmethod
+    def shared_letters(words: list[str], most: int = 24) -> list[int]:
+        """How many letters each word has in common with the one before it, counted up to `most`."""
+        letters = np.array(words, f"U{most}").view(np.uint32).reshape(len(words), most)
+        same = np.ones((len(words), most + 1), bool)
+        same[:1], same[:, most] = False, False
+        same[1:, :most] = letters[1:] == letters[:-1]
+        return same.argmin(1).tolist()
 
     def encode_sorted(self, words: list[str]):
         """The ids of each of the sorted words."""
-        last, sums, before = [""], [0.0], ""  # last[i]: the last piece of the encoding of the first i letters
-        for word in words:
-            shared = len(os.path.commonprefix((word, before)))
-            del last[shared + 1 :], sums[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                last.append(self.best_piece(word, end, sums) if self.scores else self.last_piece(word, end, last))
-            before, found, at = word, [], len(word)
+        last, values = [""], [0]  # last[i]: the last piece of the encoding of the first i letters
+        add = self.add_best_pieces if self.scores else self.add_last_pieces
+        for word, shared in zip(words, self.shared_letters(words)):
+            del last[shared + 1 :], values[shared + 1 :]
+            add(word, last, values)
+            found, at = [], len(word)
             while at:
-                found.append(last[at])
-                at -= len(last[at])
-            yield [i for piece in reversed(found) for i in ([self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()])]
+                piece = last[at]
+                if piece in self.ids:
+                    found.append(self.ids[piece])
+                else:
+                    found += [self.bytes[b] for b in reversed(piece.encode())]
+                at -= len(piece)
+            found.reverse()
+            yield found
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
         """The texts that ids in a row stand for, `counts` ids each."""
