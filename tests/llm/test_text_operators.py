@@ -240,3 +240,11 @@ def test_each_pair_of_pieces_is_tried_once(monkeypatch):
     library = sentencepiece.SentencePieceProcessor(model_file=model)
     assert ids == [library.encode("\n" + word)[2:] for word in words]
     assert len(tried) == len(set(tried)) > 0
+
+
+def test_few_unlabelled_texts_are_joined_with_labels(spark):
+    docs = spark.range(20_000).selectExpr("id * 7 AS doc_id", "'text' AS text").unionByName(spark.createDataFrame([(None, "x"), (0, "again")], "doc_id long, text string"))
+    labels = spark.range(0, 20_000, 40).selectExpr("CAST(id * 7 AS int) AS doc_id")
+    found = [r.doc_id for r in toxicity.perhaps_among(docs, labels).collect()]
+    labelled = {7 * i for i in range(0, 20_000, 40)}
+    assert labelled <= set(found) and found.count(0) == 2 and len(found) < 520

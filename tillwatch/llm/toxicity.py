@@ -22,6 +22,8 @@ from tillwatch.plans.workspace import stored
 
 #: Words are runs of letters; ASCII bytes that aren't letters lie between them.
 BETWEEN = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
+#: Size of the set of bits that `perhaps_among` gives each task (8 MB). It lets through one in 15 other rows at four million ids.
+ID_BITS = 1 << 26
 
 
 @dataclass(frozen=True)
@@ -162,6 +164,18 @@ def learned_together(network: Network, texts: DataFrame, number: int) -> dict[st
     return {k: v + found[k].reshape(v.shape) if k in found else v for k, v in network.weights.items()}
 
 
+def perhaps_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose doc_id is among the distinct ones of `ids`, and a few others; no text is moved to find them.
+
+    Each id sets one bit of a set of fixed size, picked by a hash.
+    """
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(ID_BITS))
+    group, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    sets = ids.select(group.alias("_group"), bit.alias("_bit")).repartition("_group").groupBy("_group").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return docs.join(F.broadcast(sets), (F.col("_group") == group) & (F.getbit(byte, (bit % 8).cast("int")) == 1), "left_semi")
+
+
 def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> tuple[Network, dict[str, float]]:
     """The network, and for each language the score from which a document counts as toxic.
 
@@ -169,7 +183,8 @@ def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -
     A language's threshold is the thousandth that cuts off its toxic from its clean labelled documents best.
     """
     known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    texts = stored(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "lang").join(known, "doc_id"), "labelled-texts")
+    own = perhaps_among(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "lang"), known)
+    texts = stored(own.join(known, "doc_id"), "labelled-texts")
     count, size = texts.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     network = Network(settings)
     if not count:
