@@ -11,7 +11,7 @@ from tests.compare import assert_same
 from tests.rows import line, lines_df
 from tillwatch.operators import evaluation, patterns, peers
 from tillwatch.plans import jobs
-from tillwatch.sources import sinks
+from tillwatch.sources import imports, sinks
 from tillwatch.sources.imports import import_csv
 from tillwatch.sources.readers import CSV_BREAKS_KEY, read_input
 
@@ -42,6 +42,24 @@ NA,,,,
     assert got.rejected.where("reason IS NULL").isEmpty() and tuple(got.counts.first()) == (5, 2, 4)
 
 
+def test_import_keeps_only_texts_that_a_cast_cannot_read(spark, tmp_path, monkeypatch):
+    kept, stored = [], imports.stored
+    monkeypatch.setattr(imports, "stored", lambda *a: kept.append(stored(*a)) or kept[-1])
+    (tmp_path / "made-up.csv").write_text("id,amount\n1,2.5\n2.0,NA\nx,1\n3\n")
+    schema = T.StructType().add("id", "integer").add("amount", "double")
+    got = import_csv(spark, str(tmp_path / "made-up.csv"), schema, ["id"], str(tmp_path / "out"))
+    (rows,) = kept
+    assert sorted(map(tuple, rows.collect()), key=str) == [(False, 1, 2.5, None, None), (False, None, 1.0, "x", None), (False, None, None, "2.0", None), (True, 3, None, None, None)]
+    assert sorted(map(tuple, got.accepted.collect()), key=str) == [(1, 2.5), (2, None), (None, 1.0)]
+    assert sorted(map(tuple, got.rejected.drop("reason").collect()), key=str) == [(3, None, None), (None, "id", "x")]
+
+
+def test_a_file_with_none_of_the_columns_gives_empty_records(spark, tmp_path):
+    (tmp_path / "made-up.csv").write_text("other\n1\n2\n")
+    got = import_csv(spark, str(tmp_path / "made-up.csv"), T.StructType().add("id", "integer"), ["id"], str(tmp_path / "out"))
+    assert [r["id"] for r in got.accepted.collect()] == [None, None] and got.rejected.isEmpty()
+
+
 def test_a_second_run_replaces_the_table_and_a_failed_one_does_not(spark, tmp_path):
     path, rows = str(tmp_path / "table"), lambda n: spark.range(n).withColumn("text", F.lit(" a\n"))
     for fmt in ("parquet", "csv", "json"):

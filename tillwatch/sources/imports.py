@@ -22,6 +22,8 @@ from tillwatch.sources.readers import CSV, CSV_BREAKS_KEY
 # Text for a value that is missing, not wrong.
 MISSING = ("", "NA")
 BROKEN = "_broken_record"
+# Before a column's name: its text where no value was read from it.
+UNREAD = "_unread_"
 
 
 @dataclass(frozen=True)
@@ -33,15 +35,20 @@ class Imported:
     counts: DataFrame
 
 
-def _typed(text: Column, kind: T.DataType) -> Column:
-    """The value of the text in its type; NULL if the type can't hold it."""
-    if isinstance(kind, (T.IntegerType, T.LongType)):
-        number = text.try_cast("decimal(38, 10)")  # exports write whole numbers as 12.0, too
-        return F.when(number == F.floor(number), number.try_cast(kind))
-    if isinstance(kind, T.DoubleType):
-        number = text.try_cast(kind)
-        return F.when(~F.isnan(number), number)
-    return text.try_cast(kind)
+def _value(text: Column, kind: T.DataType) -> Column:
+    """The value of the text in its type; NULL where a cast gives none, or the text stands for a missing value."""
+    value = text.try_cast(kind)
+    if isinstance(kind, T.StringType):
+        return F.when(text != "NA", value)
+    if isinstance(kind, T.BinaryType):
+        return F.when(~F.trim(text).isin(*MISSING), value)
+    return F.nanvl(value, F.lit(None).cast(kind)) if isinstance(kind, T.DoubleType) else value
+
+
+def _whole_number(text: Column, kind: T.DataType) -> Column:
+    """Exports write whole numbers as 12.0, too, which is no integer to a cast."""
+    number = text.try_cast("decimal(38, 10)")
+    return F.when(number == F.floor(number), number.try_cast(kind))
 
 
 def _records(spark: SparkSession, path: str) -> DataFrame:
@@ -60,23 +67,31 @@ def import_csv(spark: SparkSession, path: str, schema: T.StructType, keys: Seque
     import. ``keys`` tell records apart in the rejected table. Empty fields and NA are missing values.
     Columns that the schema doesn't name are left out, and those that the file lacks are NULL.
     """
-    raw = stored(_records(spark, path), "imported-text")
-    out_dir = out_dir or fresh_path(spark, "import")
+    raw, names = _records(spark, path), [f.name for f in schema.fields]
+    if set(names).isdisjoint(raw.columns):
+        raw = stored(raw, "imported-text")  # Spark reads no CSV file for BROKEN alone
     text = lambda f: F.col(f.name) if f.name in raw.columns else F.lit(None).cast("string")
-    missing = lambda f: text(f).isNull() | (text(f) == "NA") | (F.lit(not isinstance(f.dataType, T.StringType)) & F.trim(text(f)).isin(*MISSING))
-    value = lambda f: F.when(~missing(f), _typed(text(f), f.dataType))
-    whole = raw.where(F.col(BROKEN).isNull())
-    accepted = sinks.replace_table(whole.select(*[value(f).alias(f.name) for f in schema.fields]), os.path.join(out_dir, "accepted"))
+    typed = [f for f in schema.fields if not isinstance(f.dataType, T.StringType)]
+    # Beside the values, the texts that a cast can't read. Only those are looked at again.
+    values = raw.select(F.col(BROKEN).isNotNull().alias(BROKEN), *[_value(text(f), f.dataType).alias(f.name) for f in schema.fields], *[text(f).alias(UNREAD + f.name) for f in typed])
+    unread = {f.name: F.col(UNREAD + f.name) for f in typed}
+    kept = [F.when(F.col(n).isNull() & ~F.trim(t).isin(*MISSING), t).alias(UNREAD + n) for n, t in unread.items()]
+    read = stored(values.select(BROKEN, *names, *kept), "imported")
+
+    numbers = {f.name: _whole_number(unread[f.name], f.dataType) for f in typed if isinstance(f.dataType, (T.IntegerType, T.LongType))}
+    value = lambda n: (F.coalesce(n, numbers[n]) if n in numbers else F.col(n)).alias(n)
+    out_dir = out_dir or fresh_path(spark, "import")
+    accepted = sinks.replace_table(read.where(~F.col(BROKEN)).select(*map(value, names)), os.path.join(out_dir, "accepted"))
 
-    own = [value(f).alias(f.name) for f in schema.fields if f.name in keys]
+    own = [value(n) for n in names if n in keys]
     none = F.lit(None).cast("string")
     wrong = [
-        F.when(~missing(f) & value(f).isNull(), F.struct(F.lit(f.name).alias("column_name"), text(f).alias("raw_value"), F.lit(f"not a value of type {f.dataType.simpleString()}").alias("reason")))
-        for f in schema.fields
-        if not isinstance(f.dataType, T.StringType)
+        F.when(unread[f.name].isNotNull() & numbers.get(f.name, none).isNull(), F.struct(F.lit(f.name).alias("column_name"), unread[f.name].alias("raw_value"), F.lit(f"not a value of type {f.dataType.simpleString()}").alias("reason")))
+        for f in typed
     ]
-    values = whole.select(*own, F.inline(F.filter(F.array(*wrong), lambda w: w.isNotNull())))
-    broken = raw.where(F.col(BROKEN).isNotNull()).select(*own, none.alias("column_name"), none.alias("raw_value"), F.lit("the record's fields don't match the header").alias("reason"))
-    rejected = sinks.replace_table(values.unionByName(broken), os.path.join(out_dir, "rejected"))
-    counts = raw.agg(F.count_if(F.col(BROKEN).isNull()).alias("accepted_records"), F.count_if(F.col(BROKEN).isNotNull()).alias("rejected_records"))
+    some = read.where(~F.col(BROKEN) & F.coalesce(none, *unread.values()).isNotNull())
+    faults = some.select(*own, F.inline(F.filter(F.array(*wrong), lambda w: w.isNotNull())))
+    broken = read.where(BROKEN).select(*own, none.alias("column_name"), none.alias("raw_value"), F.lit("the record's fields don't match the header").alias("reason"))
+    rejected = sinks.replace_table(faults.unionByName(broken), os.path.join(out_dir, "rejected"))
+    counts = read.agg(F.count_if(~F.col(BROKEN)).alias("accepted_records"), F.count_if(BROKEN).alias("rejected_records"))
     return Imported(accepted, rejected, counts.crossJoin(rejected.agg(F.count("column_name").alias("rejected_values"))))
